@@ -25,6 +25,7 @@ from ..settings import (
 from ..sinks import registry as registry_sink
 from ..sources import logs, tables
 from .common import click_event_rows, prepare
+from .profiles import BUCKET_CTE, SLIDING_CTE
 
 PROFILE_COLUMNS = ("ip", "window_start", "window_end", "events", "clicks", "views", "category_ids")
 VERDICT_COLUMNS = (*PROFILE_COLUMNS, *FLAG_COLUMNS, "score")
@@ -173,3 +174,91 @@ def file_log_detection(spark: SparkSession, folder: str, limits: RuleLimits = Ru
     registry_sink.write_profiles(profiles, path, batch_id=0)
     stored = registry_sink.read_profiles(spark, path)
     return det.detect_bots(stored, limits).select(*VERDICT_COLUMNS)
+
+
+# DuckDB statements of what the jobs above return (default limits).
+
+_FLAGS = """
+    events > 1000 AS high_rate,
+    (views = 0 OR clicks >= 4 * views) AS high_click_ratio,
+    len(category_ids) > 5 AS many_categories"""
+
+SCORED_CTE = SLIDING_CTE + """,
+scored AS (
+    SELECT *, high_rate::INT + high_click_ratio::INT + many_categories::INT AS score
+    FROM (SELECT *,""" + _FLAGS + """ FROM prof)
+)"""
+
+RULE_EVENT_RATE_SQL = "WITH" + SLIDING_CTE + "\nSELECT * FROM prof WHERE events > 1000"
+RULE_CLICK_VIEW_SQL = "WITH" + SLIDING_CTE + "\nSELECT * FROM prof WHERE views = 0 OR clicks // views > 3"
+RULE_CATEGORY_SPREAD_SQL = "WITH" + SLIDING_CTE + "\nSELECT * FROM prof WHERE len(category_ids) > 5"
+DETECT_BOTS_SQL = "WITH" + SCORED_CTE + "\nSELECT * FROM scored WHERE score > 0"
+
+RUN_DETECTION_SQL = "WITH" + SCORED_CTE + """
+SELECT 'sstream' AS mode, ip, window_start, window_end, events, clicks, views, category_ids, score
+FROM scored WHERE score > 0"""
+
+_SESSIONS = """,
+ordered AS (
+    SELECT *, lag({clock}) OVER (PARTITION BY ip, bs ORDER BY {clock}) AS prev_clock FROM bk
+),
+parts AS (
+    SELECT *, sum(CASE WHEN prev_clock IS NULL OR {clock} - prev_clock > INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ip, bs ORDER BY {clock} RANGE UNBOUNDED PRECEDING) AS part
+    FROM ordered
+),
+flushed AS (
+    SELECT ip, to_timestamp(bs) AS bucket_start, min({clock}) AS first_clock,
+           max(event_time) AS last_event, max({clock}) + INTERVAL 10 MINUTE AS flushed_at,
+           count(*)::BIGINT AS events, sum(clicks)::BIGINT AS clicks, (count(*) - sum(clicks))::BIGINT AS views,
+           list_sort(list_distinct(list(category_id))) AS category_ids
+    FROM parts GROUP BY ip, bs, part
+)"""
+
+EVENT_TIME_IDLE_FLUSH_SQL = "WITH" + BUCKET_CTE + _SESSIONS.format(clock="event_time") + """
+SELECT ip, bucket_start, first_clock AS first_event, last_event, flushed_at, events, clicks, views, category_ids
+FROM flushed"""
+
+_ARRIVAL_BUCKET_CTE = BUCKET_CTE.replace(
+    "SELECT unix_time, to_timestamp(unix_time) AS event_time,",
+    "SELECT unix_time, to_timestamp(unix_time) AS event_time, received_at,")
+
+IDLE_FLUSH_SQL = "WITH" + _ARRIVAL_BUCKET_CTE + _SESSIONS.format(clock="received_at") + """
+SELECT ip, bucket_start, first_clock AS first_arrival, flushed_at, events, clicks, views, category_ids
+FROM flushed"""
+
+BUCKET_BOT_DETECTION_SQL = "WITH" + _ARRIVAL_BUCKET_CTE + _SESSIONS.format(clock="received_at") + """
+SELECT * FROM (
+    SELECT ip, bucket_start, flushed_at, events, clicks, views, category_ids,
+           events > 1000 AS high_rate, (views = 0 OR clicks >= 4 * views) AS high_click_ratio,
+           len(category_ids) > 5 AS many_categories,
+           (events > 1000)::INT + (views = 0 OR clicks >= 4 * views)::INT + (len(category_ids) > 5)::INT AS score
+    FROM flushed
+) WHERE score > 0"""
+
+MULTI_PRESET_DETECTION_SQL = """
+WITH ev AS (
+    SELECT unix_time, category_id, ip, CASE WHEN type = 'click' THEN 1 ELSE 0 END::BIGINT AS clicks
+    FROM click_events
+    WHERE unix_time IS NOT NULL AND category_id IS NOT NULL AND ip IS NOT NULL AND type IS NOT NULL
+),
+win AS (
+    SELECT p.preset_id, ev.ip, ev.clicks, ev.category_id, ev.unix_time AS t,
+           (ev.unix_time // (p.slide_minutes * 60) - i) * (p.slide_minutes * 60) AS ws,
+           p.window_minutes * 60 AS size, p.event_limit, p.ratio_limit, p.category_limit
+    FROM ev, rule_presets p, range(1000) AS r(i)
+    WHERE i < (p.window_minutes + p.slide_minutes - 1) // p.slide_minutes
+),
+prof AS (
+    SELECT preset_id, ip, to_timestamp(ws) AS window_start, to_timestamp(ws + size) AS window_end,
+           count(*)::BIGINT AS events, sum(clicks)::BIGINT AS clicks, (count(*) - sum(clicks))::BIGINT AS views,
+           count(DISTINCT category_id)::BIGINT AS n_categories,
+           any_value(event_limit) AS el, any_value(ratio_limit) AS rl, any_value(category_limit) AS cl
+    FROM win WHERE t < ws + size GROUP BY preset_id, ip, ws, size
+)
+SELECT * FROM (
+    SELECT preset_id, ip, window_start, window_end, events, clicks, views, n_categories,
+           (events > el)::INT + (views = 0 OR clicks // CASE WHEN views = 0 THEN NULL ELSE views END > rl)::INT
+           + (n_categories > cl)::INT AS score
+    FROM prof
+) WHERE score > 0"""

@@ -98,3 +98,87 @@ def lookup_key(spark: SparkSession, folder: str, prefix: str | None = BLOCKLIST_
     prepare(spark)
     ips = tables.click_events(spark, folder).where(F.col("ip").isNotNull()).select("ip").distinct()
     return ips.select("ip", render.lookup_key(prefix).alias("lookup_key"))
+
+
+# DuckDB statements of what the jobs above return, over the tables registered
+# as views under their names.  Valid events and their two 10/5-minute windows:
+EVENTS_CTE = """
+ev AS (
+    SELECT unix_time, to_timestamp(unix_time) AS event_time, category_id, ip, type,
+           CASE WHEN type = 'click' THEN 1 ELSE 0 END::BIGINT AS clicks
+    FROM click_events
+    WHERE unix_time IS NOT NULL AND category_id IS NOT NULL AND ip IS NOT NULL AND type IS NOT NULL
+)"""
+
+SLIDING_CTE = EVENTS_CTE + """,
+win AS (
+    SELECT ip, (unix_time // 300 - i) * 300 AS ws, clicks, category_id
+    FROM ev, range(2) AS r(i)
+),
+prof AS (
+    SELECT ip, to_timestamp(ws) AS window_start, to_timestamp(ws + 600) AS window_end,
+           count(*)::BIGINT AS events, sum(clicks)::BIGINT AS clicks, (count(*) - sum(clicks))::BIGINT AS views,
+           list_sort(list_distinct(list(category_id))) AS category_ids
+    FROM win GROUP BY ip, ws
+)"""
+
+BUCKET_CTE = EVENTS_CTE + """,
+bk AS (
+    SELECT *, (unix_time - unix_time % 60) - (((unix_time - unix_time % 60) // 60) % 60 % 10) * 60 AS bs
+    FROM ev
+)"""
+
+DROP_INVALID_SQL = """
+SELECT unix_time, category_id, ip, type, received_at FROM click_events
+WHERE unix_time IS NOT NULL AND category_id IS NOT NULL AND ip IS NOT NULL AND type IS NOT NULL"""
+
+EPOCH_TO_TIMESTAMP_SQL = """
+SELECT unix_time, received_at, to_timestamp(unix_time) AS event_time FROM click_events"""
+
+ACTION_COUNTERS_SQL = "WITH" + EVENTS_CTE + """
+SELECT event_time AS unix_time, ip, 1::BIGINT AS events, clicks, 1 - clicks AS views, category_id FROM ev"""
+
+UNIT_PROFILES_SQL = "WITH" + EVENTS_CTE + """
+SELECT ip, event_time, 1::BIGINT AS events, clicks, 1 - clicks AS views, [category_id] AS category_ids FROM ev"""
+
+TIME_BUCKET_SQL = "WITH" + BUCKET_CTE + """
+SELECT ip, event_time, to_timestamp(bs) AS bucket_start FROM bk"""
+
+ACTIVITY_COUNTS_SQL = "WITH" + EVENTS_CTE + """
+SELECT ip, count(*)::BIGINT AS events, sum(clicks)::BIGINT AS clicks, (count(*) - sum(clicks))::BIGINT AS views
+FROM ev GROUP BY ip"""
+
+CATEGORY_SETS_SQL = "WITH" + EVENTS_CTE + """
+SELECT ip, list_sort(list_distinct(list(category_id))) AS category_ids,
+       count(DISTINCT category_id)::BIGINT AS n_categories
+FROM ev GROUP BY ip"""
+
+SLIDING_PROFILES_SQL = "WITH" + SLIDING_CTE + """
+SELECT * FROM prof"""
+
+BUCKET_PROFILES_SQL = "WITH" + BUCKET_CTE + """
+SELECT ip, to_timestamp(bs) AS bucket_start, to_timestamp(least(bs + 600, bs - bs % 3600 + 3600)) AS bucket_end,
+       count(*)::BIGINT AS events, sum(clicks)::BIGINT AS clicks, (count(*) - sum(clicks))::BIGINT AS views,
+       list_sort(list_distinct(list(category_id))) AS category_ids
+FROM bk GROUP BY ip, bs"""
+
+MERGE_PROFILES_SQL = "WITH" + BUCKET_CTE + """
+SELECT ip, to_timestamp(bs) AS bucket_start,
+       count(*)::BIGINT AS events, sum(clicks)::BIGINT AS clicks, (count(*) - sum(clicks))::BIGINT AS views,
+       list_sort(list_distinct(list(category_id))) AS category_ids
+FROM bk GROUP BY ip, bs"""
+
+ROLLUP_BUCKET_PROFILES_SQL = "WITH" + EVENTS_CTE + """
+SELECT ip, (event_time AT TIME ZONE 'UTC')::DATE AS day,
+       count(*)::BIGINT AS events, sum(clicks)::BIGINT AS clicks, (count(*) - sum(clicks))::BIGINT AS views,
+       list_sort(list_distinct(list(category_id))) AS category_ids
+FROM ev GROUP BY ip, (event_time AT TIME ZONE 'UTC')::DATE"""
+
+PROFILE_SUMMARY_SQL = "WITH" + SLIDING_CTE + """
+SELECT ip, window_start,
+       'ip: ' || ip || ', event rate: ' || events || ', clicks: ' || clicks || ', views: ' || views
+       || ', categories: ' || len(category_ids) AS summary
+FROM prof"""
+
+LOOKUP_KEY_SQL = """
+SELECT DISTINCT ip, 'bots_' || ip AS lookup_key FROM click_events WHERE ip IS NOT NULL"""

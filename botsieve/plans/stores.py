@@ -18,6 +18,8 @@ from ..sinks import registry as registry_sink
 from ..sources import tables
 from ..streaming.detection import ProfileFanOut
 from .common import click_event_rows, prepare
+from .detection import SCORED_CTE
+from .profiles import SLIDING_CTE
 
 PROFILE_COLUMNS = ("ip", "window_start", "window_end", "events", "clicks", "views", "category_ids")
 ENTRY_COLUMNS = ("key", "ip", "value", "blocked_at", "expires_at")
@@ -168,3 +170,134 @@ def write_key_value(spark: SparkSession, folder: str, ttl_seconds: int = DEFAULT
     if out is None:
         return commands
     return spark.read.schema("command string, key string, value string, ttl_seconds int").json(out)
+
+
+# DuckDB statements of what the jobs above return (default limits, 10 s lifetime).
+COMPACTED_CTE = """
+ranked AS (
+    SELECT ip, window_start, window_end, events, clicks, views, list_sort(category_ids) AS category_ids, batch_id,
+           row_number() OVER (PARTITION BY ip, window_start, window_end
+                              ORDER BY batch_id DESC, events DESC, clicks DESC, views DESC, list_sort(category_ids) DESC) AS rn
+    FROM registry_profiles
+),
+compacted AS (
+    SELECT ip, window_start, window_end, events, clicks, views, category_ids, batch_id FROM ranked WHERE rn = 1
+),
+cscored AS (
+    SELECT *, (events > 1000)::INT + (views = 0 OR clicks >= 4 * views)::INT + (len(category_ids) > 5)::INT AS score
+    FROM compacted
+)"""
+
+REGISTRY_COMPACTION_SQL = "WITH" + COMPACTED_CTE + "\nSELECT * FROM compacted"
+
+REGISTRY_RESCORE_SQL = "WITH" + COMPACTED_CTE + """
+SELECT * FROM (
+    SELECT p.preset_id, c.ip, c.window_start, c.window_end,
+           ((c.events > p.event_limit)::INT
+            + (c.views = 0 OR c.clicks // CASE WHEN c.views = 0 THEN NULL ELSE c.views END > p.ratio_limit)::INT
+            + (len(c.category_ids) > p.category_limit)::INT) AS score
+    FROM compacted c, rule_presets p
+    WHERE p.window_minutes = 10 AND p.slide_minutes = 5
+) WHERE score > 0"""
+
+REGISTRY_UPSERT_SQL = "WITH" + COMPACTED_CTE + "," + SLIDING_CTE + """
+SELECT coalesce(f.ip, s.ip) AS ip, coalesce(f.window_start, s.window_start) AS window_start,
+       coalesce(f.window_end, s.window_end) AS window_end,
+       CASE WHEN f.ip IS NOT NULL THEN f.events ELSE s.events END AS events,
+       CASE WHEN f.ip IS NOT NULL THEN f.clicks ELSE s.clicks END AS clicks,
+       CASE WHEN f.ip IS NOT NULL THEN f.views ELSE s.views END AS views,
+       CASE WHEN f.ip IS NOT NULL THEN f.category_ids ELSE s.category_ids END AS category_ids,
+       CASE WHEN f.ip IS NOT NULL THEN 'events' ELSE 'registry' END AS source
+FROM compacted s FULL OUTER JOIN prof f
+  ON s.ip = f.ip AND s.window_start = f.window_start AND s.window_end = f.window_end"""
+
+BLOCKLIST_LIVE_AT_SQL = """
+SELECT DISTINCT key, ip, value, blocked_at, expires_at FROM blocklist_entries
+WHERE blocked_at <= TIMESTAMPTZ '2026-03-02 03:00:06+00' AND TIMESTAMPTZ '2026-03-02 03:00:06+00' < expires_at"""
+
+BLOCKLIST_TIMELINE_SQL = """
+WITH d AS (SELECT DISTINCT key, ip, value, blocked_at, expires_at FROM blocklist_entries),
+o AS (
+    SELECT *, max(expires_at) OVER (PARTITION BY ip ORDER BY blocked_at, expires_at
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+    FROM d
+),
+g AS (
+    SELECT *, sum(CASE WHEN prev_end IS NULL OR blocked_at > prev_end THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ip ORDER BY blocked_at, expires_at ROWS UNBOUNDED PRECEDING) AS grp
+    FROM o
+)
+SELECT ip, min(blocked_at) AS blocked_from, max(expires_at) AS blocked_until, count(*)::BIGINT AS entries
+FROM g GROUP BY ip, grp"""
+
+# First write wins, as a recursive walk over each key's items in time order.
+# Items of kind 0 are existing entries (they block while alive), kind 1 are writes.
+_FOLD = """
+items AS (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY t, kind, t_end) AS rn FROM all_items
+),
+walk AS (
+    SELECT key, rn, t, t_end AS exp, kind = 1 AS accepted FROM items WHERE rn = 1
+    UNION ALL
+    SELECT i.key, i.rn, i.t,
+           CASE WHEN i.kind = 0 THEN greatest(w.exp, i.t_end)
+                WHEN i.t >= w.exp THEN i.t_end ELSE w.exp END,
+           i.kind = 1 AND i.t >= w.exp
+    FROM walk w JOIN items i ON i.key = w.key AND i.rn = w.rn + 1
+)"""
+
+_WRITES_FROM_SCORED = """
+all_items AS (
+    SELECT 'bots_' || ip AS key, ip,
+           'ip: ' || ip || ', event rate: ' || events || ', clicks: ' || clicks || ', views: ' || views
+           || ', categories: ' || len(category_ids) AS value,
+           window_end AS t, window_end + INTERVAL 10 SECOND AS t_end, 1 AS kind
+    FROM {source} WHERE score > 0
+),"""
+
+EXPIRING_BLOCKLIST_SQL = "WITH RECURSIVE" + SCORED_CTE + "," + \
+    _WRITES_FROM_SCORED.format(source="scored") + _FOLD + """
+SELECT i.key, i.ip, i.t AS blocked_at, i.t_end AS expires_at
+FROM walk w JOIN items i USING (key, rn) WHERE w.accepted"""
+
+PROFILE_FAN_OUT_SQL = "WITH RECURSIVE" + SCORED_CTE + "," + \
+    _WRITES_FROM_SCORED.format(source="scored") + _FOLD + """
+SELECT i.key, i.ip, i.value, i.t AS blocked_at, i.t_end AS expires_at
+FROM walk w JOIN items i USING (key, rn) WHERE w.accepted"""
+
+BLOCKLIST_REBUILD_FROM_REGISTRY_SQL = "WITH RECURSIVE" + COMPACTED_CTE + "," + \
+    _WRITES_FROM_SCORED.format(source="cscored") + _FOLD + """
+SELECT i.key, i.ip, i.value, i.t AS blocked_at, i.t_end AS expires_at
+FROM walk w JOIN items i USING (key, rn) WHERE w.accepted"""
+
+BLOCKLIST_MERGE_SQL = "WITH RECURSIVE" + SCORED_CTE + "," + \
+    _WRITES_FROM_SCORED.format(source="scored").replace("    FROM scored WHERE score > 0\n),", """    FROM scored WHERE score > 0
+    UNION ALL
+    SELECT DISTINCT key, ip, NULL, blocked_at, expires_at, 0 FROM blocklist_entries
+),""") + _FOLD + """
+SELECT i.key, i.ip, i.t AS blocked_at, i.t_end AS expires_at
+FROM walk w JOIN items i USING (key, rn) WHERE w.accepted"""
+
+EXPIRING_SET_SQL = "WITH" + COMPACTED_CTE + """,
+writes AS (
+    SELECT 'logs' AS set_name, 'ip: ' || ip || ', event rate: ' || events || ', clicks: ' || clicks
+           || ', views: ' || views || ', categories: ' || len(category_ids) AS member, window_end AS t
+    FROM cscored
+    UNION ALL
+    SELECT 'bots', 'ip: ' || ip || ', event rate: ' || events || ', clicks: ' || clicks
+           || ', views: ' || views || ', categories: ' || len(category_ids), window_end
+    FROM cscored WHERE score > 0
+),
+times AS (SELECT DISTINCT set_name, t FROM writes),
+lives AS (
+    SELECT *, sum(CASE WHEN prev IS NULL OR t >= prev + INTERVAL 10 SECOND THEN 1 ELSE 0 END)
+              OVER (PARTITION BY set_name ORDER BY t ROWS UNBOUNDED PRECEDING) AS life
+    FROM (SELECT *, lag(t) OVER (PARTITION BY set_name ORDER BY t) AS prev FROM times)
+),
+ends AS (SELECT set_name, life, max(t) + INTERVAL 10 SECOND AS expires_at FROM lives GROUP BY ALL)
+SELECT w.set_name, w.member, min(w.t) AS added_at, e.expires_at
+FROM writes w JOIN lives l USING (set_name, t) JOIN ends e USING (set_name, life)
+GROUP BY w.set_name, w.member, l.life, e.expires_at"""
+
+WRITE_REGISTRY_SQL = "WITH" + SLIDING_CTE + """
+SELECT *, (window_start AT TIME ZONE 'UTC')::DATE AS window_date FROM prof"""
