@@ -1,7 +1,7 @@
 """A learned bot score per address from its sliding-profile behaviour.
 
 Features summarise an address's profiles (activity, click share, category
-spread, how often the rules fire); a logistic regression is trained on the
+spread, how often the rules fire); a class-weighted logistic regression is trained on the
 addresses with a reviewed label, holding out a fifth of them (chosen by a hash
 of the address, so the split is stable) to measure accuracy.  Training and
 scoring are Spark ML jobs: the feature table has one row per address.
@@ -61,10 +61,16 @@ def train(features: DataFrame, labels: DataFrame):
     """Fit the scaler and logistic regression on labelled, non-held-out addresses."""
     labelled = features.join(labels, "ip").where(~holdout_flag()).withColumn(
         "label", F.col("is_bot").cast("double"))
+    # Bots are rare among reviewed addresses: weigh each class to the same total.
+    share = labelled.agg(F.avg("label").alias("p")).first().p or 0.5
+    share = min(max(share, 0.01), 0.99)
+    labelled = labelled.withColumn(
+        "weight", F.when(F.col("label") == 1.0, F.lit(0.5 / share)).otherwise(F.lit(0.5 / (1 - share))))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           maxIter=200, regParam=0.05, elasticNetParam=0.0),
     ])
     return pipeline.fit(labelled)
 
