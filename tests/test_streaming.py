@@ -64,7 +64,7 @@ def test_stream_equals_batch_and_resumes(spark):
     for i, chunk in enumerate(chunks):
         chunk.coalesce(1).write.mode("overwrite").parquet(f"{src}/chunk={i}")
         resume_sliding_detection(spark, src, f"{base}/job", file_glob="*.parquet")
-    stored = registry_sink.read_profiles(spark, f"{base}/job/registry")
+    stored = spark.read.parquet(f"{base}/job/registry")
     last = max(t for t, *_ in events) - 10
     batch = profiles.sliding_profiles(decoded_events(records)).where(F.col("window_end") <= F.timestamp_seconds(F.lit(last)))
     assert stored.groupBy("ip", "window_start").count().where("count > 1").count() == 0
