@@ -38,7 +38,11 @@ def _topic_rows(spark, events, start_offset=0):
 
 
 def _events(n):
-    return [(T0 + 7 * i, 4100 + i % 9, f"10.0.0.{i % 4}", "click" if i % 3 == 0 else "view") for i in range(n)]
+    """Events in time order, except every tenth of the last hundred, which arrives an hour late."""
+    out = [(T0 + 7 * i, 4100 + i % 9, f"10.0.0.{i % 4}", "click" if i % 3 == 0 else "view") for i in range(n)]
+    for i in range(n - 100, n, 10):
+        out[i] = (T0 + 7 * i - 3600, *out[i][1:])
+    return out
 
 
 def test_fan_out_replay_changes_nothing(spark, sf0001):
