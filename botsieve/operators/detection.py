@@ -72,46 +72,53 @@ def load_presets(presets: DataFrame) -> list[Preset]:
     return sorted(out, key=lambda p: p.preset_id)
 
 
-def _preset_windows(p: Preset):
-    """Window starts of an event for one preset, as an array expression."""
-    size = p.window_minutes * MICROS_PER_MINUTE
-    slide = p.slide_minutes * MICROS_PER_MINUTE
-    n = -(-p.window_minutes // p.slide_minutes)
+def _spec_windows(spec_id: int, window_minutes: int, slide_minutes: int) -> list:
+    """The windows of one window shape holding ``event_time``, as struct expressions."""
+    size = window_minutes * MICROS_PER_MINUTE
+    slide = slide_minutes * MICROS_PER_MINUTE
+    n = -(-window_minutes // slide_minutes)
     t = F.unix_micros("event_time")
     last_start = t - F.pmod(t, F.lit(slide))
     starts = [last_start - F.lit(k * slide) for k in range(n)]
-    items = [
+    return [
         F.when(t < s + F.lit(size), F.struct(
-            F.lit(p.preset_id).alias("preset_id"),
+            F.lit(spec_id).alias("spec_id"),
             F.timestamp_micros(s).alias("window_start"),
             F.timestamp_micros(s + F.lit(size)).alias("window_end"),
         ))
         for s in starts
     ]
-    return items
 
 
 def multi_preset_profiles(events: DataFrame, presets: list[Preset]) -> DataFrame:
     """Profiles of every preset's windows in one scan and one shuffle.
 
-    Each event is expanded into its windows under every preset (the preset
-    list is a handful of settings rows), then all profiles are aggregated in
-    a single grouping keyed by ``(preset_id, ip, window_start)``.
+    Presets that share a window shape (size and slide) share its profiles:
+    each event is expanded once per distinct shape, all profiles are built in
+    a single grouping, and only then is each profile repeated for the presets
+    of its shape (the preset list is a handful of settings rows).
     """
-    items = [item for p in presets for item in _preset_windows(p)]
+    shapes = sorted({(p.window_minutes, p.slide_minutes) for p in presets})
+    items = [item for i, (w, s) in enumerate(shapes) for item in _spec_windows(i, w, s)]
     expanded = with_counters(events).select(
-        "ip", "events", "clicks", "views", "category_id",
+        "ip", "clicks", "category_id",
         F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("w"),
     )
-    return (
-        expanded.groupBy("w.preset_id", "ip", "w.window_start", "w.window_end")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.sum("clicks").alias("clicks"),
-            F.sum("views").alias("views"),
-            F.size(F.collect_set("category_id")).cast("long").alias("n_categories"),
-        )
+    keys = ("spec_id", "ip", "window_start", "window_end")
+    per_category = expanded.select("w.*", "ip", "clicks", "category_id").groupBy(*keys, "category_id").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("clicks").alias("clicks"))
+    profiles = per_category.groupBy(*keys).agg(
+        F.sum("events").alias("events"),
+        F.sum("clicks").alias("clicks"),
+        (F.sum("events") - F.sum("clicks")).alias("views"),
+        F.count(F.lit(1)).alias("n_categories"),
     )
+    ids_of_shape = F.create_map(*[
+        x for i, shape in enumerate(shapes)
+        for x in (F.lit(i), F.array(*[F.lit(p.preset_id) for p in presets
+                                      if (p.window_minutes, p.slide_minutes) == shape]))
+    ])
+    return profiles.withColumn("preset_id", F.explode(ids_of_shape[F.col("spec_id")])).drop("spec_id")
 
 
 def score_per_preset(profiles: DataFrame, presets: list[Preset], n_categories=None) -> DataFrame:

@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.events import MICROS_PER_SECOND, floor_to, plus_seconds, with_counters
+from ..functions.events import MICROS_PER_SECOND, floor_to, plus_seconds
 from ..settings import DEFAULT_LATENESS_SECONDS, SlidingWindow
-from .profiles import PROFILE_VALUES, profile_aggregates
+from .profiles import PROFILE_VALUES, profile_by
 
 ARRIVAL_ORDER = ("timestamp", "topic", "partition", "offset")
 
@@ -89,16 +89,16 @@ def counted_in_window() -> Column:
 
 def watermarked_profiles(marked: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
     """Profiles of counted events, open windows included."""
-    rows = _explode_windows(with_counters(marked), window).where(counted_in_window())
-    return rows.groupBy("ip", "window_start", "window_end").agg(*profile_aggregates()).select(
+    rows = _explode_windows(marked, window).where(counted_in_window())
+    return profile_by(rows, "ip", "window_start", "window_end").select(
         "ip", "window_start", "window_end", *PROFILE_VALUES)
 
 
 def finalized_profiles(marked: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
     """Profiles of windows closed by the final watermark, each emitted once."""
-    rows = _explode_windows(with_counters(marked), window).where(
+    rows = _explode_windows(marked, window).where(
         counted_in_window() & (F.col("window_end") <= F.col("final_watermark")))
-    return rows.groupBy("ip", "window_start", "window_end").agg(*profile_aggregates()).select(
+    return profile_by(rows, "ip", "window_start", "window_end").select(
         "ip", "window_start", "window_end", *PROFILE_VALUES)
 
 

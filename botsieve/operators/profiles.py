@@ -9,6 +9,12 @@ into the profile of the whole.
 All aggregations here are partial-then-final hash aggregations: each map
 task folds its rows per key before the shuffle, so one very busy address
 moves at most one partial row per key per task across the network.
+
+Profiles of raw events are built in two levels: first counts per key and
+category (a code-generated, spillable hash aggregation), then per key the
+sums and the list of its categories, which are already distinct.  The
+second level only sees one row per key and category, so the object-based
+collection aggregate never faces the raw event volume.
 """
 
 from __future__ import annotations
@@ -52,9 +58,16 @@ def action_counters(events: DataFrame) -> DataFrame:
     )
 
 
-def profile_by(events: DataFrame, *keys: str | Column) -> DataFrame:
-    """One profile per distinct key over events."""
-    return with_counters(events).groupBy(*keys).agg(*profile_aggregates())
+def profile_by(events: DataFrame, *keys: str) -> DataFrame:
+    """One profile per distinct value of the key columns over events."""
+    per_category = with_counters(events).groupBy(*keys, "category_id").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("clicks").alias("clicks"))
+    return per_category.groupBy(*keys).agg(
+        F.sum("events").alias("events"),
+        F.sum("clicks").alias("clicks"),
+        (F.sum("events") - F.sum("clicks")).alias("views"),
+        F.sort_array(F.collect_list("category_id")).alias("category_ids"),
+    )
 
 
 def sliding_profiles(events: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
@@ -63,8 +76,8 @@ def sliding_profiles(events: DataFrame, window: SlidingWindow = SlidingWindow())
     Windows start every ``slide``; with the default 10/5 minutes each event
     lies in two windows.  Only windows holding events appear.
     """
-    w = F.window("event_time", window.size, window.slide)
-    return profile_by(events, "ip", w.alias("w")).select(
+    windowed = events.withColumn("w", F.window("event_time", window.size, window.slide))
+    return profile_by(windowed, "ip", "w").select(
         "ip",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
@@ -131,8 +144,8 @@ def activity_counts(events: DataFrame) -> DataFrame:
 
 def category_sets(events: DataFrame) -> DataFrame:
     """Exact ascending set of categories per address, and its size."""
-    return (
-        events.groupBy("ip")
-        .agg(F.sort_array(F.collect_set("category_id")).alias("category_ids"))
-        .withColumn("n_categories", F.size("category_ids").cast("long"))
+    distinct_pairs = events.select("ip", "category_id").distinct()
+    return distinct_pairs.groupBy("ip").agg(
+        F.sort_array(F.collect_list("category_id")).alias("category_ids"),
+        F.count(F.lit(1)).alias("n_categories"),
     )
