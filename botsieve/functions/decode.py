@@ -68,6 +68,29 @@ def event_fields(obj: Column, is_object: Column) -> list[Column]:
     ]
 
 
+def _complete(e: Column) -> Column:
+    return e["unix_time"].isNotNull() & e["category_id"].isNotNull() & e["ip"].isNotNull() & e["type"].isNotNull()
+
+
+def yielded_events(df: DataFrame, fields: list[Column], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows whose decoded fields form a whole event: ``keep`` plus the four fields.
+
+    A record yields zero or one event, expressed as the inline expansion of a
+    zero-or-one element array.  Keeping the test inside the projection means
+    the decoding is evaluated once per record and never copied into a
+    separate filter.
+    """
+    event = F.struct(*fields)
+    return df.select(*keep, F.inline(F.filter(F.array(event), _complete)))
+
+
+def rejected_records(df: DataFrame, fields: list[Column], extra: list[Column], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows whose decoded fields do not form a whole event, with ``extra`` columns."""
+    row = F.struct(F.struct(*fields).alias("e"), *extra)
+    kept = F.filter(F.array(row), lambda r: ~_complete(r["e"]))
+    return df.select(*keep, F.inline(kept)).drop("e")
+
+
 def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds the decoding steps of ``value`` as columns.
 
@@ -118,6 +141,12 @@ def decode_events(df: DataFrame, value: str = "value", keep: tuple[str, ...] = (
     return d.select(*keep, *event_fields(F.col("event"), F.col("event_is_object")))
 
 
+def decode_valid_events(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Only the records that yield an event: ``keep`` plus the four wire fields."""
+    d = with_decoded(df, value)
+    return yielded_events(d, event_fields(F.col("event"), F.col("event_is_object")), keep)
+
+
 def record_form(d: DataFrame) -> Column:
     """Form of a decoded record: invalid, enveloped, quoted or bare."""
     yields_event = F.col("unix_time").isNotNull() & F.col("category_id").isNotNull() \
@@ -170,8 +199,12 @@ def parse_bare_events(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     return d.select(*keep, *event_fields(obj, is_object))
 
 
-def parse_object_line(text: Column) -> list[Column]:
-    """Wire fields of a text that must itself be one JSON object (no re-parse)."""
-    obj = F.try_parse_json(text)
-    is_object = obj.isNotNull() & (json_kind(text) == "{")
-    return event_fields(obj, is_object)
+def with_parsed_object(df: DataFrame, text: Column) -> DataFrame:
+    """Adds ``_text`` and its parse ``_obj`` (null unless the text is one JSON value)."""
+    return df.withColumn("_text", text).withColumn("_obj", F.try_parse_json(F.col("_text")))
+
+
+def object_line_fields() -> list[Column]:
+    """Wire fields of ``_obj`` from :func:`with_parsed_object`, when ``_text`` is an object."""
+    is_object = F.col("_obj").isNotNull() & (json_kind(F.col("_text")) == "{")
+    return event_fields(F.col("_obj"), is_object)

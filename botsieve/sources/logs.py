@@ -19,34 +19,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.decode import parse_object_line
+from ..functions.decode import object_line_fields, with_parsed_object, yielded_events
 
-_BOM = "﻿"
+_BOM = "\ufeff"  # byte-order mark
+# Characters removed from the end of a line: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+_TRAILING_SPACE = " \t\n\x0b\x0c\r"
 
 
 def clean_line(line: str = "line"):
     """Line text without a leading byte-order mark and trailing white space."""
     no_bom = F.regexp_replace(F.col(line), f"^{_BOM}", "")
-    return F.regexp_replace(no_bom, r"\s+$", "")
-
-
-def _all_fields_present():
-    return (F.col("unix_time").isNotNull() & F.col("category_id").isNotNull()
-            & F.col("ip").isNotNull() & F.col("type").isNotNull())
+    return F.rtrim(no_bom, F.lit(_TRAILING_SPACE))
 
 
 def read_log_lines(lines: DataFrame) -> DataFrame:
     """Wire events of line-per-event files: ``file_name, line_no`` and the four fields."""
-    logs = lines.where(F.col("file_name").endswith(".log"))
-    parsed = logs.select("file_name", "line_no", *parse_object_line(clean_line()))
-    return parsed.where(_all_fields_present())
+    logs = with_parsed_object(lines.where(F.col("file_name").endswith(".log")), clean_line())
+    return yielded_events(logs, object_line_fields(), keep=("file_name", "line_no"))
 
 
 def _array_elements_by_line(files: DataFrame) -> DataFrame:
     text = clean_line()
     text = F.when(F.col("line_no") == F.col("_first_line"), F.regexp_replace(text, r"^\s*\[", "")).otherwise(text)
-    text = F.regexp_replace(text, r"\s*[,\]]\s*$", "")
-    text = F.regexp_replace(text, r"^\s+", "")
+    text = F.rtrim(F.regexp_replace(text, r"[,\]]$", ""), F.lit(_TRAILING_SPACE))
+    text = F.ltrim(text, F.lit(_TRAILING_SPACE))
     return files.withColumn("element", text)
 
 
@@ -61,15 +58,17 @@ def read_log_array(lines: DataFrame) -> DataFrame:
     by_line = elems.join(bad_files, "file_name", "left_anti")
     by_line = by_line.withColumn(
         "position", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")).cast("long"))
-    by_line = by_line.select("file_name", "position", *parse_object_line(F.col("element")))
+    by_line = yielded_events(with_parsed_object(by_line, F.col("element")), object_line_fields(),
+                             keep=("file_name", "position"))
 
     whole = arrays.join(bad_files, "file_name", "left_semi").groupBy("file_name").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
                      "\n").alias("text"))
     whole = whole.select("file_name", F.posexplode(F.from_json("text", "array<string>")).alias("pos", "element"))
-    whole = whole.select("file_name", (F.col("pos") + 1).cast("long").alias("position"),
-                         *parse_object_line(F.col("element")))
-    return by_line.unionByName(whole).where(_all_fields_present())
+    whole = whole.withColumn("position", (F.col("pos") + 1).cast("long"))
+    whole = yielded_events(with_parsed_object(whole, F.col("element")), object_line_fields(),
+                           keep=("file_name", "position"))
+    return by_line.unionByName(whole)
 
 
 def log_events(lines: DataFrame) -> DataFrame:
