@@ -81,13 +81,13 @@ def yielded_events(df: DataFrame, fields: list[Column], keep: tuple[str, ...] =
     separate filter.
     """
     event = F.struct(*fields)
-    return df.select(*keep, F.inline(F.filter(F.array(event), _complete)))
+    return df.select(*keep, F.inline(F.array_compact(F.array(F.when(_complete(event), event)))))
 
 
 def rejected_records(df: DataFrame, fields: list[Column], extra: list[Column], keep: tuple[str, ...] = ()) -> DataFrame:
     """The rows whose decoded fields do not form a whole event, with ``extra`` columns."""
     row = F.struct(F.struct(*fields).alias("e"), *extra)
-    kept = F.filter(F.array(row), lambda r: ~_complete(r["e"]))
+    kept = F.array_compact(F.array(F.when(~_complete(row["e"]), row)))
     return df.select(*keep, F.inline(kept)).drop("e")
 
 

@@ -81,11 +81,7 @@ def _spec_windows(spec_id: int, window_minutes: int, slide_minutes: int) -> list
     last_start = t - F.pmod(t, F.lit(slide))
     starts = [last_start - F.lit(k * slide) for k in range(n)]
     return [
-        F.when(t < s + F.lit(size), F.struct(
-            F.lit(spec_id).alias("spec_id"),
-            F.timestamp_micros(s).alias("window_start"),
-            F.timestamp_micros(s + F.lit(size)).alias("window_end"),
-        ))
+        F.when(t < s + F.lit(size), F.struct(F.lit(spec_id).alias("spec_id"), s.alias("start")))
         for s in starts
     ]
 
@@ -102,9 +98,9 @@ def multi_preset_profiles(events: DataFrame, presets: list[Preset]) -> DataFrame
     items = [item for i, (w, s) in enumerate(shapes) for item in _spec_windows(i, w, s)]
     expanded = with_counters(events).select(
         "ip", "clicks", "category_id",
-        F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("w"),
+        F.explode(F.array_compact(F.array(*items))).alias("w"),
     )
-    keys = ("spec_id", "ip", "window_start", "window_end")
+    keys = ("spec_id", "ip", "start")
     per_category = expanded.select("w.*", "ip", "clicks", "category_id").groupBy(*keys, "category_id").agg(
         F.count(F.lit(1)).alias("events"), F.sum("clicks").alias("clicks"))
     profiles = per_category.groupBy(*keys).agg(
@@ -113,6 +109,14 @@ def multi_preset_profiles(events: DataFrame, presets: list[Preset]) -> DataFrame
         (F.sum("events") - F.sum("clicks")).alias("views"),
         F.count(F.lit(1)).alias("n_categories"),
     )
+    size_of_shape = F.create_map(*[x for i, (w, _) in enumerate(shapes)
+                                   for x in (F.lit(i), F.lit(w * MICROS_PER_MINUTE))])
+    profiles = profiles.select(
+        "spec_id", "ip",
+        F.timestamp_micros("start").alias("window_start"),
+        F.timestamp_micros(F.col("start") + size_of_shape[F.col("spec_id")]).alias("window_end"),
+        "events", "clicks", "views", "n_categories",
+    )
     ids_of_shape = F.create_map(*[
         x for i, shape in enumerate(shapes)
         for x in (F.lit(i), F.array(*[F.lit(p.preset_id) for p in presets

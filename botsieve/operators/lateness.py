@@ -70,7 +70,7 @@ def _window_items(window: SlidingWindow) -> Column:
         s = last_start - F.lit(k * slide)
         items.append(F.when(t < s + F.lit(size), F.struct(
             F.timestamp_micros(s).alias("window_start"), F.timestamp_micros(s + F.lit(size)).alias("window_end"))))
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    return F.array_compact(F.array(*items))
 
 
 def _explode_windows(df: DataFrame, window: SlidingWindow) -> DataFrame:
@@ -104,9 +104,20 @@ def finalized_profiles(marked: DataFrame, window: SlidingWindow = SlidingWindow(
 
 def late_event_audit(marked: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
     """Per address, events lost to some but not all of their windows, and to all."""
-    items = _window_items(window)
-    lost = F.size(F.filter(items, lambda w: F.col("watermark").isNotNull() & (w["window_end"] <= F.col("watermark"))))
-    per_event = marked.select("ip", lost.alias("lost"), F.size(items).alias("windows"))
+    size = window.size_minutes * 60 * MICROS_PER_SECOND
+    slide = window.slide_minutes * 60 * MICROS_PER_SECOND
+    n = -(-window.size_minutes // window.slide_minutes)
+    t = F.unix_micros("event_time")
+    wm = F.unix_micros("watermark")
+    last_start = t - F.pmod(t, F.lit(slide))
+    windows = F.lit(0)
+    lost = F.lit(0)
+    for k in range(n):
+        end = last_start - F.lit(k * slide) + F.lit(size)
+        holds = t < end
+        windows = windows + holds.cast("int")
+        lost = lost + (holds & wm.isNotNull() & (end <= wm)).cast("int")
+    per_event = marked.select("ip", windows.alias("windows"), lost.alias("lost"))
     return (
         per_event.where(F.col("lost") > 0)
         .groupBy("ip")

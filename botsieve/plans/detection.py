@@ -85,24 +85,25 @@ def flushed_verdicts(events: DataFrame, gap_minutes: int, limits: RuleLimits) ->
 
 def bucket_bot_detection(spark: SparkSession, folder: str, gap_minutes: int = DEFAULT_IDLE_MINUTES,
                          limits: RuleLimits = RuleLimits(), ttl_seconds: int = DEFAULT_TTL_SECONDS,
-                         sets_path: str | None = None) -> DataFrame:
+                         target: str | None = None) -> DataFrame:
     """Bucket detection: idle-flushed bucket profiles, bots flagged, texts added to expiring sets.
 
-    The summary text of every flushed profile goes to set ``logs`` and that of
-    every bot to set ``bots``, each written at the profile's flush time; the
-    sets' member lives are stored as a table at ``sets_path``.
+    The flushed profiles are written once (``<target>/flushed``); the summary
+    text of every flushed profile goes to set ``logs`` and that of every bot
+    to set ``bots``, each written at the profile's flush time, and the sets'
+    member lives are stored at ``<target>/sets``.  Returns the bot profiles.
     """
+    base = target or run_folder(spark, "bucket_bot_detection")
     e = click_event_rows(spark, folder, keep=("received_at",))
-    verdicts = flushed_verdicts(e, gap_minutes, limits)
+    flushed_verdicts(e, gap_minutes, limits).write.mode("overwrite").parquet(f"{base}/flushed")
+    verdicts = spark.read.parquet(f"{base}/flushed")
     text = render.profile_summary()
     writes = verdicts.select(F.lit(LOGS_SET).alias("set_name"), text.alias("member"), F.col("flushed_at").alias("added_at")) \
         .unionByName(verdicts.where(F.col("score") > 0).select(
             F.lit(BOTS_SET).alias("set_name"), text.alias("member"), F.col("flushed_at").alias("added_at")))
-    path = sets_path or f"{run_folder(spark, 'bucket_bot_detection')}/sets"
-    expiring_set(writes, ttl_seconds).write.mode("overwrite").parquet(path)
-    bots = verdicts.where(F.col("score") > 0).select(
+    expiring_set(writes, ttl_seconds).write.mode("overwrite").parquet(f"{base}/sets")
+    return verdicts.where(F.col("score") > 0).select(
         "ip", "bucket_start", "flushed_at", "events", "clicks", "views", "category_ids", *FLAG_COLUMNS, "score")
-    return bots
 
 
 RUN_MODES = {"sstream": "sliding", "dstream": "bucket"}
