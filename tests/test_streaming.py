@@ -73,3 +73,50 @@ def test_stream_equals_batch_and_resumes(spark):
     batch = profiles.sliding_profiles(decoded_events(records)).where(F.col("window_end") <= F.timestamp_seconds(F.lit(last)))
     assert stored.groupBy("ip", "window_start").count().where("count > 1").count() == 0
     assert _rows(stored) == _rows(batch)
+
+
+def _click_stream(spark, folder):
+    from botsieve.functions.events import to_events
+
+    path = f"{folder.rstrip('/')}/click_events.parquet"
+    schema = spark.read.parquet(path).schema
+    raw = spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", "click_events.parquet").load(folder)
+    return to_events(raw, keep=("received_at",))
+
+
+def test_bucket_stream_equals_batch_for_flushed_profiles(spark, sf0001):
+    from botsieve.operators.sessions import idle_flush
+    from botsieve.streaming.detection import start_bucket_detection
+    from botsieve.streaming.runner import run_to_end
+
+    base = _folder(spark, "bucket")
+    run_to_end(start_bucket_detection(_click_stream(spark, sf0001), f"{base}/flushed", f"{base}/checkpoint"))
+    got = spark.read.parquet(f"{base}/flushed")
+    events = click_event_rows(spark, sf0001, keep=("received_at",))
+    latest = events.agg(F.max("received_at")).first()[0]
+    want = idle_flush(events).where(F.col("flushed_at") <= F.lit(latest))
+    cols = ("ip", "bucket_start", "first_arrival", "flushed_at", "events", "clicks", "views", "category_ids")
+    def rows(df):
+        as_micros = [F.unix_micros(c).alias(c) if c in ("bucket_start", "first_arrival", "flushed_at") else F.col(c)
+                     for c in cols]
+        return sorted((r[0], r[1], r[2], r[3], r[4], r[5], r[6], tuple(r[7])) for r in df.select(*as_micros).collect())
+
+    assert rows(got) == rows(want)
+
+
+def test_running_profiles_stream_last_rows_equal_totals(spark, sf0001):
+    from botsieve.operators.profiles import bucket_profiles
+    from botsieve.streaming.detection import start_running_profiles
+    from botsieve.streaming.runner import run_to_end
+
+    base = _folder(spark, "running")
+    run_to_end(start_running_profiles(_click_stream(spark, sf0001), f"{base}/out", f"{base}/checkpoint",
+                                      run_mode="available_now"))
+    got = spark.read.parquet(f"{base}/out")
+    last = got.withColumn("bs", F.unix_micros("bucket_start")).groupBy("ip", "bs").agg(
+        F.max_by(F.struct("events", "clicks", "views", "category_ids"), "batch_id").alias("p"))
+    want = bucket_profiles(click_event_rows(spark, sf0001)).select(
+        "ip", F.unix_micros("bucket_start").alias("bs"), "events", "clicks", "views", "category_ids")
+    a = sorted((r.ip, r.bs, r.p.events, r.p.clicks, r.p.views, tuple(r.p.category_ids)) for r in last.collect())
+    b = sorted((r.ip, r.bs, r.events, r.clicks, r.views, tuple(r.category_ids)) for r in want.collect())
+    assert a == b
