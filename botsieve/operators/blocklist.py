@@ -27,15 +27,13 @@ ENTRY_COLUMNS = ("key", "ip", "value", "blocked_at", "expires_at")
 
 
 def _items(writes: DataFrame, ttl_seconds: int, existing: DataFrame | None) -> DataFrame:
-    w = (
-        writes.groupBy("key", "write_time")
-        .agg(F.min("ip").alias("ip"), F.min("value").alias("value"))
-        .select(
-            "key", "ip", "value",
-            F.col("write_time").alias("t"),
-            plus_seconds("write_time", ttl_seconds).alias("end"),
-            F.lit(1).alias("kind"),
-        )
+    # Repeated writes at one instant need no de-duplication: in time order
+    # the first is accepted and the others fall inside its lifetime.
+    w = writes.select(
+        "key", "ip", "value",
+        F.col("write_time").alias("t"),
+        plus_seconds("write_time", ttl_seconds).alias("end"),
+        F.lit(1).alias("kind"),
     )
     if existing is None:
         return w
@@ -47,7 +45,7 @@ def _items(writes: DataFrame, ttl_seconds: int, existing: DataFrame | None) -> D
 
 
 def _with_islands(items: DataFrame) -> DataFrame:
-    by_key = Window.partitionBy("key").orderBy("t", "kind", "end")
+    by_key = Window.partitionBy("key").orderBy("t", "kind", "end", "ip", "value")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     prev_end = F.max("end").over(before)
     starts = (prev_end.isNull() | (F.col("t") >= prev_end)).cast("int")
