@@ -124,3 +124,40 @@ def timeline(entries: DataFrame) -> DataFrame:
         F.max("expires_at").alias("blocked_until"),
         F.count(F.lit(1)).alias("entries"),
     ).drop("_period")
+
+
+def blocked_arrivals(events: DataFrame, periods: DataFrame, clock: str = "received_at",
+                     bucket_seconds: int = 60) -> DataFrame:
+    """Per address: its events, those that arrived while it was blocked, and their share.
+
+    ``periods`` holds non-overlapping ``ip, blocked_from, blocked_until`` (see
+    :func:`timeline`), so an event lies in at most one period.  The interval
+    join is an equi-join on ``(ip, time bucket)``: each period is listed under
+    every bucket it touches (a number bounded by its length), each event under
+    its one bucket, and the interval test runs on those pairs - at most two
+    periods share an address and bucket.
+    """
+    from ..functions.events import MICROS_PER_SECOND
+
+    unit = F.lit(bucket_seconds * MICROS_PER_SECOND)
+
+    def bucket(micros):
+        return micros - F.pmod(micros, unit)
+
+    listed = periods.select(
+        "ip", "blocked_from", "blocked_until",
+        F.explode(F.sequence(bucket(F.unix_micros("blocked_from")), bucket(F.unix_micros("blocked_until")), unit))
+        .alias("_bucket"),
+    )
+    keyed = events.select("ip", clock, bucket(F.unix_micros(clock)).alias("_bucket"))
+    blocked = (
+        keyed.join(listed, ["ip", "_bucket"])
+        .where((F.col(clock) >= F.col("blocked_from")) & (F.col(clock) < F.col("blocked_until")))
+        .groupBy("ip").agg(F.count(F.lit(1)).alias("blocked_events"))
+    )
+    totals = events.groupBy("ip").agg(F.count(F.lit(1)).alias("events"))
+    return totals.join(blocked, "ip", "left").select(
+        "ip", "events",
+        F.coalesce("blocked_events", F.lit(0)).alias("blocked_events"),
+        (F.coalesce("blocked_events", F.lit(0)) / F.col("events")).alias("blocked_share"),
+    )

@@ -122,6 +122,17 @@ def blocklist_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return bl.timeline(tables.blocklist_entries(spark, folder).select(*ENTRY_COLUMNS))
 
 
+def blocked_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address with events: how many of its events arrived while it was on any blocklist.
+
+    Shows how much bot traffic the blocklist would have turned away, using
+    the stored blocklist history merged into per-address blocked periods.
+    """
+    periods = bl.timeline(tables.blocklist_entries(spark, folder).select(*ENTRY_COLUMNS))
+    events = click_event_rows(spark, folder, keep=("received_at",))
+    return bl.blocked_arrivals(events, periods)
+
+
 def blocklist_rebuild_from_registry(spark: SparkSession, folder: str, ttl_seconds: int = DEFAULT_TTL_SECONDS,
                                     target: str | None = None) -> DataFrame:
     """Blocklist history rebuilt from the compacted registry and written as a table."""
@@ -301,3 +312,19 @@ GROUP BY w.set_name, w.member, l.life, e.expires_at"""
 
 WRITE_REGISTRY_SQL = "WITH" + SLIDING_CTE + """
 SELECT *, (window_start AT TIME ZONE 'UTC')::DATE AS window_date FROM prof"""
+
+BLOCKED_TRAFFIC_SQL = """
+WITH ev AS (
+    SELECT ip, received_at FROM click_events
+    WHERE unix_time IS NOT NULL AND category_id IS NOT NULL AND ip IS NOT NULL AND type IS NOT NULL
+),
+entries AS (SELECT DISTINCT key, ip, value, blocked_at, expires_at FROM blocklist_entries),
+totals AS (SELECT ip, count(*)::BIGINT AS events FROM ev GROUP BY ip),
+hits AS (
+    SELECT ev.ip, count(DISTINCT (ev.received_at, ev.rowid)) AS n
+    FROM (SELECT *, row_number() OVER () AS rowid FROM ev) ev
+    JOIN entries e ON e.ip = ev.ip AND e.blocked_at <= ev.received_at AND ev.received_at < e.expires_at
+    GROUP BY ev.ip
+)
+SELECT t.ip, t.events, coalesce(h.n, 0)::BIGINT AS blocked_events, coalesce(h.n, 0) / t.events AS blocked_share
+FROM totals t LEFT JOIN hits h USING (ip)"""
