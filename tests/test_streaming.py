@@ -120,3 +120,34 @@ def test_running_profiles_stream_last_rows_equal_totals(spark, sf0001):
     a = sorted((r.ip, r.bs, r.p.events, r.p.clicks, r.p.views, tuple(r.p.category_ids)) for r in last.collect())
     b = sorted((r.ip, r.bs, r.events, r.clicks, r.views, tuple(r.category_ids)) for r in want.collect())
     assert a == b
+
+
+def test_wall_clock_idle_flush_emits_each_key_once(spark, sf0001):
+    import time
+
+    from botsieve.operators.profiles import bucket_profiles
+    from botsieve.streaming.wall_clock import start_wall_clock_idle_flush
+
+    base = _folder(spark, "wallclock")
+    q = start_wall_clock_idle_flush(_click_stream(spark, sf0001), f"{base}/out", f"{base}/checkpoint",
+                                    gap_minutes=0.05, run_mode="fixed", batch_seconds=1)
+    want = bucket_profiles(click_event_rows(spark, sf0001)).select(
+        "ip", F.unix_micros("bucket_start").alias("bs"), "events", "clicks", "views", "category_ids")
+    expected = sorted((r.ip, r.bs, r.events, r.clicks, r.views, tuple(r.category_ids)) for r in want.collect())
+    got = []
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            time.sleep(3)
+            try:
+                out = spark.read.schema("ip string, bucket_start timestamp, events long, clicks long, views long, "
+                                        "category_ids array<long>").parquet(f"{base}/out")
+            except Exception:
+                continue
+            got = sorted((r.ip, r.bs, r.events, r.clicks, r.views, tuple(r.category_ids)) for r in out.select(
+                "ip", F.unix_micros("bucket_start").alias("bs"), "events", "clicks", "views", "category_ids").collect())
+            if len(got) >= len(expected):
+                break
+    finally:
+        q.stop()
+    assert got == expected
