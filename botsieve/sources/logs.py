@@ -76,3 +76,31 @@ def log_events(lines: DataFrame) -> DataFrame:
     a = read_log_lines(lines).select("unix_time", "category_id", "ip", "type")
     b = read_log_array(lines).select("unix_time", "category_id", "ip", "type")
     return a.unionByName(b)
+
+
+def read_log_folder(spark, folder: str) -> DataFrame:
+    """Log lines of the collector files in a folder, in the ``file_name, line_no, line`` layout.
+
+    Each file is read whole in one task (``wholetext``), so line numbers are
+    exact; a collector file is a bounded unit (a few thousand lines), and the
+    files are spread over all tasks.
+    """
+    files = (spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+             .select(F.input_file_name().alias("path"), F.col("value").alias("text")))
+    base = folder.rstrip("/") + "/"
+    lines = files.select(
+        F.regexp_replace(F.col("path"), r"^.*?" + _literal(base.split("://")[-1].lstrip("/")), "").alias("file_name"),
+        F.posexplode(F.split(F.col("text"), "\n")).alias("pos", "line"),
+        F.col("text").endswith("\n").alias("_ends_with_newline"),
+        F.size(F.split(F.col("text"), "\n")).alias("_n"),
+    )
+    # A final newline ends the last line; it does not start another one.
+    lines = lines.where(~(F.col("_ends_with_newline") & (F.col("pos") == F.col("_n") - 1)))
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def _literal(text: str) -> str:
+    """A regular expression matching ``text`` literally."""
+    import re
+
+    return re.escape(text)

@@ -125,3 +125,26 @@ def test_published_messages_round_trip(spark):
             parsed = json.loads(value)
             text = parsed["payload"] if envelope else parsed
             assert text == lines[no - 1]
+
+
+def test_log_folder_reads_both_formats(spark):
+    import uuid
+
+    from botsieve.session import shared_folder
+
+    folder = f"{shared_folder(spark)}/tests/logs-{uuid.uuid4().hex}"
+    path = folder[len("file:"):] if folder.startswith("file:") else folder
+    import os
+
+    os.makedirs(os.path.join(path, "collector-00"), exist_ok=True)
+    e = [EVENT.replace("1003", str(1000 + i)) for i in range(3)]
+    with open(os.path.join(path, "collector-00", "a.log"), "w", encoding="utf-8") as fh:
+        fh.write("﻿" + e[0] + "\r\njunk\n" + e[1] + "\n")
+    with open(os.path.join(path, "collector-00", "b.json"), "w", encoding="utf-8") as fh:
+        fh.write("[" + ",\n".join(e) + "]")
+    lines = logs.read_log_folder(spark, folder)
+    got = sorted((r.file_name, r.line_no) for r in lines.collect())
+    assert got == [("collector-00/a.log", 1), ("collector-00/a.log", 2), ("collector-00/a.log", 3),
+                   ("collector-00/b.json", 1), ("collector-00/b.json", 2), ("collector-00/b.json", 3)]
+    events = logs.log_events(lines)
+    assert sorted(r.category_id for r in events.collect()) == [1000, 1000, 1001, 1001, 1002]
