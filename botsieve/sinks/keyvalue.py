@@ -23,15 +23,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class FolderStoreClient:
-    """A client that appends its commands as JSON lines to a file in a shared folder.
+    """A client that writes its commands as JSON lines to a file in a shared folder.
 
     Useful where no store is reachable: the folder can be read back as a table.
+    The file is named after the delivery and the task's partition, so a
+    retried task replaces its earlier attempt's file instead of adding to it.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, delivery: str):
+        from pyspark import TaskContext
+
         path = folder[len("file:"):] if folder.startswith("file:") else folder
         os.makedirs(path, exist_ok=True)
-        self._file = open(os.path.join(path, f"part-{uuid.uuid4().hex}.json"), "w", encoding="utf-8")
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx is not None else 0
+        self._file = open(os.path.join(path, f"{delivery}-part-{part:05d}.json"), "w", encoding="utf-8")
 
     def add_member(self, set_name: str, member: str, ttl_seconds: int) -> None:
         self._write({"command": "SADD", "key": set_name, "value": member, "ttl_seconds": ttl_seconds})
@@ -51,9 +57,10 @@ class FolderStoreFactory:
 
     def __init__(self, folder: str):
         self.folder = folder
+        self.delivery = uuid.uuid4().hex
 
     def __call__(self) -> FolderStoreClient:
-        return FolderStoreClient(self.folder)
+        return FolderStoreClient(self.folder, self.delivery)
 
 
 def _deliver_partition(factory: Callable, ttl_seconds: int) -> Callable[[Iterable], None]:
