@@ -10,10 +10,19 @@ from ..session import use_utc
 from ..sources import tables
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def prepare(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC times, local session merging."""
+    """Session settings every job relies on: UTC times, local session merging, RocksDB state.
+
+    Stream state grows with addresses times open windows; RocksDB keeps it
+    off the JVM heap and checkpoints it incrementally.  A query restarted from
+    an existing checkpoint keeps the state store it was created with.
+    """
     use_utc(spark)
     enable_local_session_merge(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
 
 
 def click_event_rows(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
