@@ -26,11 +26,13 @@ def event_summary(ts: str = "event_time") -> Column:
 
     ``ip: <ip>, unix_time: <yyyy-MM-dd HH:mm:ss.S>, event rate: 1, clicks: <0|1>,
     views: <0|1>, categories: <category id>``; the time is rendered in the
-    session time zone (UTC for the detector) with one fraction digit.
+    session time zone (UTC for the detector) with one fraction digit.  Years
+    past 9999 print without a sign, as plain digits.
     """
+    when = F.regexp_replace(F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss.S"), r"^\+", "")
     return F.format_string(
         "ip: %s, unix_time: %s, event rate: %d, clicks: %d, views: %d, categories: %d",
-        F.col("ip"), F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss.S"),
+        F.col("ip"), when,
         F.col("events"), F.col("clicks"), F.col("views"), F.col("category_id"),
     )
 

@@ -182,3 +182,9 @@ FROM prof"""
 
 LOOKUP_KEY_SQL = """
 SELECT DISTINCT ip, 'bots_' || ip AS lookup_key FROM click_events WHERE ip IS NOT NULL"""
+
+EVENT_SUMMARY_SQL = "WITH" + EVENTS_CTE + """
+SELECT 'ip: ' || ip || ', unix_time: ' || strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '.0'
+       || ', event rate: 1, clicks: ' || clicks || ', views: ' || (1 - clicks) || ', categories: ' || category_id
+       AS summary
+FROM ev"""

@@ -71,8 +71,9 @@ def assert_same_rows(df: DataFrame, sql: str, folder: str) -> int:
     got_sorted = sorted(got, key=_key)
     want_sorted = sorted(want, key=_key)
     if got_sorted != want_sorted:
-        missing = [r for r in want_sorted if r not in set(got_sorted)][:5]
-        extra = [r for r in got_sorted if r not in set(want_sorted)][:5]
+        got_set, want_set = set(got_sorted), set(want_sorted)
+        missing = [r for r in want_sorted if r not in got_set][:5]
+        extra = [r for r in got_sorted if r not in want_set][:5]
         raise AssertionError(
             f"rows differ: spark {len(got)} duckdb {len(want)}\nmissing {missing}\nextra {extra}")
     return len(got)
