@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import byte_bpe, chat, exact_dedup, near_dedup, packing, quality
+from . import byte_bpe, chat, exact_dedup, near_dedup, packing, quality, suffix_dedup
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,9 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the class of near-duplicates that it is in."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents")).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what remains without it."""
+    left = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
