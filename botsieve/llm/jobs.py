@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import byte_bpe, chat, exact_dedup, near_dedup, packing, quality, suffix_dedup
+from . import byte_bpe, chat, exact_dedup, html_text, language_model, licenses, near_dedup, packing, quality, suffix_dedup
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +65,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what remains without it."""
     left = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a language model trained on six in seven of them."""
+    return language_model.score(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(read_table(spark, folder, "pages"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))

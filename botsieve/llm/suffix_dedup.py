@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import text_arrays as ta
+from .array_groups import collect, deal
 from .stored import text_key, written
 
 PREFIX = 200
@@ -51,21 +52,6 @@ _SLICE_BYTES = 4 << 20
 _RANGES = "part int, texts binary, lows binary, highs binary"  # one row for each group of texts and task
 
 
-def _deal(to: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
-    """One row for each group in ``to``, with that group's values of each array as bytes."""
-    order = np.argsort(to, kind="stable")
-    cuts = np.flatnonzero(np.diff(to[order], prepend=-1, append=-1)) if len(to) else np.zeros(1, np.int64)
-    columns = [pa.array(to[order][cuts[:-1]].astype(np.int32))]
-    for values in arrays.values():
-        raw, width = values[order].tobytes(), values.itemsize
-        columns.append(pa.array([raw[a * width : b * width] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary()))
-    return pa.RecordBatch.from_arrays(columns, ["part", *arrays])
-
-
-def _collect(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-
 def _distinct_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
     """At most two rows of each text: a second copy shows that all of it repeats, a third adds nothing."""
     keys = batch.column("text_key").to_numpy()
@@ -89,7 +75,7 @@ def _shared(values: np.ndarray) -> np.ndarray:
 def _merge(parts: DataFrame, gap: int, name: str) -> DataFrame:
     """Unite the ranges of each text; ranges at most ``gap`` apart become one."""
     def run(table: pa.Table) -> pa.Table:
-        texts, low, high = _collect(table, "texts", np.int64), _collect(table, "lows", np.int32), _collect(table, "highs", np.int32)
+        texts, low, high = collect(table, "texts", np.int64), collect(table, "lows", np.int32), collect(table, "highs", np.int32)
         order = np.lexsort((low, texts))
         texts, low, high = texts[order], low[order].astype(np.int64), high[order].astype(np.int64)
         if not len(texts):
@@ -142,18 +128,18 @@ def shared_names(texts: DataFrame, groups: int) -> DataFrame:
             known = np.zeros(len(names), bool)
             known[order[2:]] = names[order[2:]] == names[order[:-2]]
             sent = ~known
-            yield _deal((names[sent] % np.uint64(groups)).astype(np.int64), texts=texts[sent], ats=at[sent],
+            yield deal((names[sent] % np.uint64(groups)).astype(np.int64), texts=texts[sent], ats=at[sent],
                         names=(names[sent] >> np.uint64(32)).astype(np.uint32))
             if known.any():
-                yield _deal(texts[known] % groups, texts=texts[known], ats=at[known], names=np.zeros(known.sum(), "V0"))
+                yield deal(texts[known] % groups, texts=texts[known], ats=at[known], names=np.zeros(known.sum(), "V0"))
 
     def compare(table: pa.Table) -> pa.Table:
         open_ = pc.greater(pc.binary_length(table.column("names")), 0)
         known, sent = table.filter(pc.invert(open_)), table.filter(open_)
-        again = _shared(_collect(sent, "names", np.uint32))
-        texts = np.concatenate([_collect(known, "texts", np.int64), _collect(sent, "texts", np.int64)[again]])
-        at = np.concatenate([_collect(known, "ats", np.int32), _collect(sent, "ats", np.int32)[again]])
-        return pa.Table.from_batches([_deal(texts % groups, texts=texts, lows=np.maximum(at - PERIOD + 1, 0), highs=at)])
+        again = _shared(collect(sent, "names", np.uint32))
+        texts = np.concatenate([collect(known, "texts", np.int64), collect(sent, "texts", np.int64)[again]])
+        at = np.concatenate([collect(known, "ats", np.int32), collect(sent, "ats", np.int32)[again]])
+        return pa.Table.from_batches([deal(texts % groups, texts=texts, lows=np.maximum(at - PERIOD + 1, 0), highs=at)])
 
     samples = texts.mapInArrow(sample, "part int, texts binary, ats binary, names binary")
     return _merge(samples.groupBy("part").applyInArrow(compare, _RANGES), PERIOD // 2, "shared-names")
@@ -216,7 +202,7 @@ def _runs(texts: np.ndarray, at: np.ndarray, groups: int) -> pa.RecordBatch:
     new[1:] = (texts[1:] != texts[:-1]) | (at[1:] != at[:-1] + 1)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at)) - 1 if len(first) else first
-    return _deal(texts[first] % groups, texts=texts[first], lows=at[first].astype(np.int32), highs=(at[last] + PREFIX).astype(np.int32))
+    return deal(texts[first] % groups, texts=texts[first], lows=at[first].astype(np.int32), highs=(at[last] + PREFIX).astype(np.int32))
 
 
 def _spread(stretches: DataFrame, groups: int) -> DataFrame:
