@@ -25,9 +25,12 @@ STOP_WORDS = (
 ).split()
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A measure of :func:`with_measures` or an expression on them, and the range it must lie in."""
+    """A measure of :func:`with_measures` or an expression on them, and the range it must lie in; a null measure fails."""
 
     name: str
     measure: str
@@ -38,11 +41,11 @@ class Rule:
 #: Length, symbol, stop-word and line rules for prose in any of the four languages.
 PROSE_RULES = (
     Rule("length", "n_words", low=50),
-    Rule("long_words", "word_chars / n_words", low=2, high=20),
-    Rule("symbols", "n_symbols / n_words", high=0.1),
-    Rule("stop_words", "n_stop_words / n_words", low=0.02),
-    Rule("repeated_lines", "n_dup_lines / n_lines", high=0.5),
-    Rule("repeated_words", "n_repeat_words / n_words", high=0.5),
+    Rule("long_words", "try_divide(word_chars, n_words)", low=2, high=20),
+    Rule("symbols", "try_divide(n_symbols, n_words)", high=0.1),
+    Rule("stop_words", "try_divide(n_stop_words, n_words)", low=0.02),
+    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", high=0.5),
+    Rule("repeated_words", "try_divide(n_repeat_words, n_words)", high=0.5),
 )
 
 
@@ -85,7 +88,9 @@ def with_measures(documents: DataFrame, text: str = "text") -> DataFrame:
     # A run covers three words, or fewer where the next repeated run begins earlier.
     covered = F.expr("aggregate(_at, struct(0L as n, -3 as last), (a, at) ->"
                      " struct(a.n + least(3, at - a.last) as n, at as last), a -> a.n)")
-    return repeated.withColumn("n_repeat_words", covered).drop("_words", "_lines", "_runs", "_at")
+    # Measures come out of a generator: a filter on them would else be pushed down and compute the runs anew for every word.
+    measures = F.struct(*MEASURES[:-1], covered.alias(MEASURES[-1]))
+    return repeated.select(*[F.col(f"`{c}`") for c in documents.columns], F.inline(F.array(measures)))
 
 
 def verdict(rules: tuple[Rule, ...] = PROSE_RULES) -> Column:
