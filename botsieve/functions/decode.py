@@ -13,8 +13,8 @@ string ``ip`` and ``type``, all non-null, for the record to yield an event.
 A number with a fraction or an exponent is not an integer, and a field of the
 wrong JSON type counts as missing.  Extra fields are ignored.
 
-Parsing uses Spark's ``VARIANT`` type (``try_parse_json``), which is strict
-JSON, runs in the JVM and never fails the query on bad input.
+Parsing uses Spark's ``VARIANT`` type, runs in the JVM and never fails the query
+on bad input.  A text must be one whole JSON value: see :func:`with_json`.
 """
 
 from __future__ import annotations
@@ -37,6 +37,22 @@ def is_valid_utf8(value: str | Column = "value") -> Column:
     return F.is_valid_utf8(v.cast("string"))
 
 
+def with_json(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Adds ``name``: ``text`` parsed as one JSON value, or null.
+
+    The parser stops after the first value and would ignore what follows.  So
+    the text is parsed as the first element of an array whose second element
+    is the text's hash; anything after the value breaks or moves the hash.
+    """
+    mark = F.xxhash64(text)
+    array = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    return (
+        df.withColumn("_array", F.try_parse_json(array))
+        .withColumn(name, F.when(F.try_variant_get("_array", "$[1]", "bigint") == mark, F.variant_get("_array", "$[0]", "variant")))
+        .drop("_array")
+    )
+
+
 def json_kind(text: Column) -> Column:
     """First non-blank character of a JSON text: ``{`` object, ``"`` string."""
     return F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1)
@@ -99,12 +115,10 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     text parsed a second time: a payload or a JSON string's content),
     ``event`` (the object that should hold the event) and ``event_is_object``.
     """
-    outer = F.try_parse_json(F.col("text"))
     kind = json_kind(F.col("text"))
-    staged = (
-        df.withColumn("text", decode_value(value))
-        .withColumn("utf8_ok", is_valid_utf8(value))
-        .withColumn("outer", outer)
+    texts = df.withColumn("text", decode_value(value)).withColumn("utf8_ok", is_valid_utf8(value))
+    opened = (
+        with_json(texts, "outer", F.col("text"))
         .withColumn("outer_kind", F.when(F.col("outer").isNotNull(), kind))
         .withColumn(
             "payload",
@@ -117,7 +131,9 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
                 F.when(F.col("outer_kind") == '"', F.variant_get(F.col("outer"), "$", "string")),
             ),
         )
-        .withColumn("inner", F.try_parse_json(F.col("inner_text")))
+    )
+    return (
+        with_json(opened, "inner", F.col("inner_text"))
         .withColumn(
             "event",
             F.when(F.col("inner_text").isNotNull(), F.col("inner")).otherwise(F.col("outer")),
@@ -132,7 +148,6 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
             & F.col("event").isNotNull(),
         )
     )
-    return staged
 
 
 def decode_events(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -201,7 +216,7 @@ def parse_bare_events(df: DataFrame, value: str = "value", keep: tuple[str, ...]
 
 def with_parsed_object(df: DataFrame, text: Column) -> DataFrame:
     """Adds ``_text`` and its parse ``_obj`` (null unless the text is one JSON value)."""
-    return df.withColumn("_text", text).withColumn("_obj", F.try_parse_json(F.col("_text")))
+    return with_json(df.withColumn("_text", text), "_obj", F.col("_text"))
 
 
 def object_line_fields() -> list[Column]:

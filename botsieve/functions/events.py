@@ -21,6 +21,9 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+#: Most microseconds from the epoch that a timestamp can hold.
+FARTHEST_MICROS = 2**63 - 1
+
 
 def is_valid_event() -> Column:
     """True when all four wire fields are present."""
@@ -38,14 +41,24 @@ def drop_invalid(df: DataFrame) -> DataFrame:
 def epoch_to_timestamp(col: str | Column = "unix_time", unit: str = "seconds") -> Column:
     """Integer epoch time to a timestamp, in seconds (default) or milliseconds.
 
-    No range check: a millisecond value read as seconds lands far ahead.
+    A millisecond value read as seconds lands far ahead; a value that no
+    timestamp can hold, such as microseconds read as seconds, gives null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    if unit == "seconds":
-        return F.timestamp_seconds(c)
-    if unit == "milliseconds":
-        return F.timestamp_millis(c)
-    raise ValueError(f"unit must be 'seconds' or 'milliseconds', not {unit!r}")
+    convert = {"seconds": F.timestamp_seconds, "milliseconds": F.timestamp_millis}[_known(unit)]
+    return F.when(_fits(c, unit), convert(c))
+
+
+def _known(unit: str) -> str:
+    if unit not in ("seconds", "milliseconds"):
+        raise ValueError(f"unit must be 'seconds' or 'milliseconds', not {unit!r}")
+    return unit
+
+
+def _fits(epoch: Column, unit: str, spare_micros: int = 0) -> Column:
+    """Whether a timestamp can hold this epoch time, with room to move it by ``spare_micros``."""
+    most = (FARTHEST_MICROS - spare_micros) // (MICROS_PER_SECOND if _known(unit) == "seconds" else 1000)
+    return epoch.between(-most, most)
 
 
 def click_flag(col: str = "type") -> Column:
@@ -54,8 +67,11 @@ def click_flag(col: str = "type") -> Column:
 
 
 def to_events(df: DataFrame, unit: str = "seconds", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid wire rows as events: ``event_time, category_id, ip, type`` (+ ``keep``)."""
-    return drop_invalid(df).select(
+    """Valid wire rows as events: ``event_time, category_id, ip, type`` (+ ``keep``).
+
+    Rows with a time that no timestamp can hold, windows around it included, are dropped.
+    """
+    return drop_invalid(df).where(_fits(F.col("unix_time"), unit, 366 * MICROS_PER_DAY)).select(
         epoch_to_timestamp("unix_time", unit).alias("event_time"),
         "category_id",
         "ip",
@@ -98,8 +114,8 @@ def hour_aligned_bucket(ts: str | Column, minutes: int = 10) -> Column:
         raise ValueError("bucket size must be positive")
     m = _micros(ts)
     minute_start = m - F.pmod(m, F.lit(MICROS_PER_MINUTE))
-    minute_of_hour = _exact_div(F.pmod(minute_start, F.lit(MICROS_PER_HOUR)), MICROS_PER_MINUTE)
-    return F.timestamp_micros(minute_start - F.pmod(minute_of_hour, F.lit(minutes)) * F.lit(MICROS_PER_MINUTE))
+    in_hour = F.pmod(minute_start, F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(minute_start - F.pmod(in_hour, F.lit(minutes * MICROS_PER_MINUTE)))
 
 
 def hour_aligned_bucket_end(bucket_start: str | Column, minutes: int = 10) -> Column:

@@ -18,9 +18,6 @@ from ..functions.rules import (
 )
 from ..settings import RuleLimits
 
-# Presets are settings rows; a detection run compares at most this many.
-MAX_PRESETS = 256
-
 
 def score_profiles(profiles: DataFrame, limits: RuleLimits = RuleLimits()) -> DataFrame:
     """Adds ``high_rate``, ``high_click_ratio``, ``many_categories`` and ``score``."""
@@ -57,12 +54,10 @@ class Preset:
 
 
 def load_presets(presets: DataFrame) -> list[Preset]:
-    """Read a presets table into settings objects (at most ``MAX_PRESETS``)."""
+    """Read a presets table into settings objects (a row for each setting that people keep)."""
     rows = presets.select(
         "preset_id", "window_minutes", "slide_minutes", "event_limit", "ratio_limit", "category_limit"
-    ).limit(MAX_PRESETS + 1).collect()
-    if len(rows) > MAX_PRESETS:
-        raise ValueError(f"more than {MAX_PRESETS} rule presets; split the comparison")
+    ).collect()
     out = []
     for r in rows:
         if r.window_minutes <= 0 or r.slide_minutes <= 0:
@@ -126,20 +121,19 @@ def multi_preset_profiles(events: DataFrame, presets: list[Preset]) -> DataFrame
 
 
 def score_per_preset(profiles: DataFrame, presets: list[Preset], n_categories=None) -> DataFrame:
-    """Adds each row's preset limits, the three flags and ``score``."""
-    def pick(attr: str):
-        expr = None
-        for p in presets:
-            cond = F.col("preset_id") == F.lit(p.preset_id)
-            expr = F.when(cond, F.lit(getattr(p, attr))) if expr is None else expr.when(cond, F.lit(getattr(p, attr)))
-        return expr
-    n = n_categories if n_categories is not None else F.col("n_categories")
+    """Adds each row's ``score`` under the limits of its ``preset_id``."""
+    limits = profiles.sparkSession.createDataFrame(
+        [(p.preset_id, p.event_limit, p.ratio_limit, p.category_limit) for p in presets],
+        "preset_id long, _event_limit long, _ratio_limit long, _category_limit long",
+    )
     flags = [
-        high_rate(pick("event_limit")),
-        high_click_ratio(pick("ratio_limit")),
-        many_categories(pick("category_limit"), n),
+        high_rate(F.col("_event_limit")),
+        high_click_ratio(F.col("_ratio_limit")),
+        many_categories(F.col("_category_limit"), n_categories if n_categories is not None else F.col("n_categories")),
     ]
-    return profiles.withColumn("score", score_of(*flags))
+    # The limits were read into this process as settings, so they are small enough for every task.
+    return profiles.join(F.broadcast(limits), "preset_id").withColumn("score", score_of(*flags)).drop(
+        "_event_limit", "_ratio_limit", "_category_limit")
 
 
 __all__ = [

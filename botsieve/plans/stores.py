@@ -13,6 +13,7 @@ from ..operators import registry as reg
 from ..operators.sets import expiring_set as expiring_set_op
 from ..session import run_folder
 from ..settings import BLOCKLIST_PREFIX, BOTS_SET, DEFAULT_TTL_SECONDS, LOGS_SET, RuleLimits
+from ..sinks import blocklist as blocklist_sink
 from ..sinks import keyvalue
 from ..sinks import registry as registry_sink
 from ..sources import tables
@@ -97,15 +98,16 @@ def blocklist_merge(spark: SparkSession, folder: str, ttl_seconds: int = DEFAULT
     """New bot verdicts added to the existing blocklist history, honouring live entries.
 
     The history (exact copies once) and the newly accepted entries are
-    written to ``target``; the newly accepted entries are returned.
+    written to ``target`` as batches 0 and 1 of one table; the newly accepted
+    entries are returned.
     """
     existing = tables.blocklist_entries(spark, folder).distinct()
     accepted = bl.first_write_wins(_verdict_writes(spark, folder), ttl_seconds,
                                    existing.select("key", "ip", "blocked_at", "expires_at"))
     path = target or f"{run_folder(spark, 'blocklist_merge')}/blocklist"
-    existing.select(*ENTRY_COLUMNS).write.mode("overwrite").parquet(path)
-    accepted.select(*ENTRY_COLUMNS).write.mode("append").parquet(f"{path}/appended=1")
-    appended = spark.read.parquet(f"{path}/appended=1")
+    blocklist_sink.write_entries(existing, path, 0)
+    blocklist_sink.write_entries(accepted, path, 1)
+    appended = blocklist_sink.read_entries(spark, path).where("batch_id = 1")
     return appended.select("key", "ip", "blocked_at", "expires_at")
 
 
@@ -150,7 +152,6 @@ def profile_fan_out(spark: SparkSession, folder: str, ttl_seconds: int = DEFAULT
     The same handler serves as the ``foreachBatch`` of the streaming job;
     running it again for the same ``batch_id`` leaves both outputs unchanged.
     """
-    from ..sinks import blocklist as blocklist_sink
 
     base = target or run_folder(spark, "profile_fan_out")
     profiles = prof.sliding_profiles(click_event_rows(spark, folder))

@@ -39,3 +39,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def table_stream_path(folder: str, name: str) -> str:
+    """The same table for a stream, whether it is one file or a folder of files.
+
+    Streams accept a single file only through a pattern, so this is one that
+    matches the table's name and nothing else.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

@@ -10,8 +10,9 @@ Two formats share a folder:
 
 Array files are read line by line, each line holding one element after its
 ``[``, ``,`` or ``]`` is stripped; this keeps the work spread over all tasks.
-A file with a line that is not a whole JSON value (an element spread over
-several lines) is instead parsed whole, which is exact for any layout.
+A file with a line that is not one whole JSON value (an element spread over
+several lines, or several on one) is instead parsed whole, which is exact for
+any layout.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.decode import object_line_fields, with_parsed_object, yielded_events
+from ..functions.decode import event_fields, object_line_fields, with_json, with_parsed_object, yielded_events
 
 _BOM = "\ufeff"  # byte-order mark
 # Characters removed from the end of a line: space, tab, line feed, vertical
@@ -52,7 +53,7 @@ def read_log_array(lines: DataFrame) -> DataFrame:
     arrays = lines.where(F.col("file_name").endswith(".json"))
     first = arrays.groupBy("file_name").agg(F.min("line_no").alias("_first_line"))
     elems = _array_elements_by_line(arrays.join(first, "file_name")).where(F.col("element") != "")
-    elems = elems.withColumn("_ok", F.try_parse_json("element").isNotNull())
+    elems = with_json(elems, "_parsed", F.col("element")).withColumn("_ok", F.col("_parsed").isNotNull()).drop("_parsed")
     bad_files = elems.where(~F.col("_ok")).select("file_name").distinct()
 
     by_line = elems.join(bad_files, "file_name", "left_anti")
@@ -64,10 +65,11 @@ def read_log_array(lines: DataFrame) -> DataFrame:
     whole = arrays.join(bad_files, "file_name", "left_semi").groupBy("file_name").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
                      "\n").alias("text"))
-    whole = whole.select("file_name", F.posexplode(F.from_json("text", "array<string>")).alias("pos", "element"))
+    elements = F.try_variant_get("parsed", "$", "array<variant>")
+    whole = with_json(whole, "parsed", F.ltrim("text", F.lit(_BOM))).select("file_name", F.posexplode(elements).alias("pos", "element"))
     whole = whole.withColumn("position", (F.col("pos") + 1).cast("long"))
-    whole = yielded_events(with_parsed_object(whole, F.col("element")), object_line_fields(),
-                           keep=("file_name", "position"))
+    is_object = F.schema_of_variant("element").startswith("OBJECT")
+    whole = yielded_events(whole, event_fields(F.col("element"), is_object), keep=("file_name", "position"))
     return by_line.unionByName(whole)
 
 
