@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import text_arrays as ta
@@ -30,9 +30,8 @@ SIMILARITY = 0.8
 #: 25 bands of 5 coordinates: of pairs with similarity 0.8, one in 20,000 shares no band.
 BANDS, BAND_ROWS = 25, 5
 
-#: All pairs are compared in buckets up to this size; larger buckets are split by further bands.
+#: All pairs are compared in buckets up to this size.
 SMALL_BUCKET = 32
-LEVELS = 6
 
 
 def word_runs(data: np.ndarray, bounds: np.ndarray, size: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -130,34 +129,51 @@ def sketches(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, text_key long, set_key long, set_more long, bands array<bigint>")
 
 
+def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs to compare from rows sorted by bucket; the last rows of a batch are met again by the next one."""
+    last = None
+    for batch in batches:
+        rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("band", "key", "node", "small")]
+        old = 0 if last is None else len(last[0])
+        rows = rows if last is None else [np.concatenate(x) for x in zip(last, rows)]
+        band, key, node, small = rows
+        own = batch.column("centre").drop_null().to_numpy()
+        pairs = [(node[old:][batch.column("centre").is_valid().to_numpy(zero_copy_only=False)], own)]
+        for back in range(1, SMALL_BUCKET):
+            same = (band[back:] == band[:-back]) & (key[back:] == key[:-back])
+            if back > 1:
+                same &= small[back:]
+            same[: max(old - back, 0)] = False
+            if not same.any():
+                break
+            pairs.append((node[back:][same], node[:-back][same]))
+        last = [x[-SMALL_BUCKET + 1 :] for x in rows]
+        one, two = (np.concatenate(x) for x in zip(*pairs))
+        found = np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)], axis=1)[one != two], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+
 def candidates(sets: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of sets to compare, a number that grows with the sets and not with their pairs.
 
     In a small bucket all pairs are compared.  In a larger one each member is
-    compared with the most central member, the one that shares most buckets;
-    then the bucket is split by the next band, so that the closest documents
-    stay together until they meet in a small bucket.
+    compared with the most central member, the one that shares most buckets,
+    and with its neighbour when the bucket is sorted by the bands that follow,
+    which brings the closest documents together.  Large buckets are dealt out
+    over many tasks.
     """
-    rows = sets.select("node", F.posexplode("bands").alias("band", "key"))
+    after = [F.expr(f"get(bands, (band + {i}) % {BANDS})").alias(f"next{i}") for i in (1, 2)]
+    rows = sets.select("node", "bands", F.posexplode("bands").alias("band", "key")).select("node", "band", "key", *after)
     sizes = rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = written(rows.join(sizes, ["band", "key"]), "buckets")
-    central = shared.groupBy("node").agg(F.sum("n").alias("weight"))
-    rows = written(shared.select("node", "band", "key").join(central, "node").join(sets.select("node", "bands"), "node"), "members")
-    pairs = None
-    for level in range(1, LEVELS + 1):
-        buckets = rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.max(F.struct("weight", "node")).alias("top")).where("n > 1")
-        members = written(rows.join(buckets.select("band", "key", "n", F.col("top.node").alias("centre")), ["band", "key"]), "members")
-        small = members.where(F.col("n") <= SMALL_BUCKET).select("band", "key", "node")
-        found = small.join(small.withColumnRenamed("node", "other"), ["band", "key"]).where("node < other").select(
-            F.col("node").alias("a"), F.col("other").alias("b"))
-        large = members.where(F.col("n") > SMALL_BUCKET)
-        found = found.unionAll(large.where("node <> centre").select(F.least("node", "centre"), F.greatest("node", "centre")))
-        pairs = found if pairs is None else pairs.unionAll(found)
-        if large.isEmpty():
-            break
-        following = F.expr(f"get(bands, (band + {level}) % {BANDS})")
-        rows = large.withColumn("key", F.xxhash64("key", following)).select("node", "band", "key", "weight", "bands")
-    return written(pairs.distinct(), "candidates")
+    shared = written(rows.join(sizes, ["band", "key"]).withColumn("weight", F.sum("n").over(Window.partitionBy("node"))), "buckets")
+    small = F.col("n") <= SMALL_BUCKET
+    centres = shared.where(~small).groupBy("band", "key").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
+    place = [F.when(~small, F.col(c)).alias(c) for c in ("next1", "next2")]
+    members = written(shared.join(centres, ["band", "key"], "left").select(
+        "band", "key", "node", small.alias("small"), "centre", *place, F.when(~small, F.col("node")).alias("last")), "members")
+    order = ["band", "key", "next1", "next2", "last"]
+    dealt = members.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "key", "node", "small", "centre")
+    return written(dealt.mapInArrow(_bucket_pairs, "a long, b long").distinct(), "candidates")
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,13 +188,18 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a").filter(near), batch.column("b").filter(near)], ["a", "b"])
 
 
+def _row_key() -> Column:
+    """The same for rows that agree in ``doc_id`` and text."""
+    return F.xxhash64("doc_id", "text_key")
+
+
 def near_links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """The candidate pairs whose sets of word runs are similar enough."""
     pairs = candidates(sets)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "doc_id", "text_key"), "node")
-    wanted = wanted.select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    texts = documents.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
-    texts = texts.join(wanted, (texts["text_key"] == wanted["_key"]) & texts["doc_id"].eqNullSafe(wanted["_id"]))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
+        sets.select("node", _row_key().alias("row_key")), "node")
+    texts = documents.select("doc_id", "text", text_key(F.col("text")).alias("text_key")).select("text", _row_key().alias("row_key"))
+    texts = texts.join(wanted, "row_key").groupBy("row_key").agg(F.first("node").alias("node"), F.first("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, "text"):
@@ -188,7 +209,7 @@ def near_links(documents: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["node", "runs"])
 
-    full = written(texts.select("node", "text").mapInArrow(run, "node long, runs binary").dropDuplicates(["node"]), "word-runs")
+    full = written(texts.select("node", "text").mapInArrow(run, "node long, runs binary"), "word-runs")
     one, two = (full.select(F.col("node").alias(x), F.col("runs").alias(f"runs_{x}")) for x in "ab")
     return pairs.join(one, "a").join(two, "b").mapInArrow(_overlaps, "a long, b long")
 
@@ -204,18 +225,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     seen = written(sketches(documents).withColumn("row", F.monotonically_increasing_id()), "sketches")
     sets = written(
         seen.where("set_key is not null").groupBy("set_key", "set_more")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.first("bands").alias("bands"))
-        .select("set_key", "set_more", "one.*", "bands", F.monotonically_increasing_id().alias("node")),
+        .agg(F.min(F.struct("doc_id", "row", "text_key")).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .select("set_key", "set_more", "first", "first.doc_id", "first.text_key", "copies", "bands", F.monotonically_increasing_id().alias("node")),
         "distinct-sets",
     )
-    joined = components(near_links(documents, sets))
-    classes = sets.select("set_key", "set_more", "node").join(joined, "node", "left").select(
-        "set_key", "set_more", F.coalesce("component", "node").alias("class"))
-    member = written(seen.drop("bands").join(classes, ["set_key", "set_more"], "left").withColumn(
-        "class", F.coalesce("class", -F.col("row") - 1)), "classes")
-    best = member.groupBy("class").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("class_size"))
-    return member.join(best, "class").select(
+    linked = sets.select("node", "first", "copies").join(components(near_links(documents, sets)), "node")
+    best = linked.groupBy("component").agg(F.min("first").alias("class_first"), F.sum("copies").alias("class_size"))
+    classes = linked.select("node", "component").join(best, "component").drop("component")
+    classes = sets.select("set_key", "set_more", "node", "first", "copies").join(classes, "node", "left").select(
+        "set_key", "set_more", F.coalesce("class_first", "first").alias("first"), F.coalesce("class_size", "copies").alias("class_size"))
+    members = seen.select("doc_id", "row", "text_key", "set_key", "set_more").join(classes, ["set_key", "set_more"]).select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_key")
+    alone = seen.where("set_key is null").select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"), "text_key")
+    return members.unionByName(alone)
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

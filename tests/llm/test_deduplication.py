@@ -6,7 +6,9 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
-from botsieve.llm import exact_dedup, near_dedup, suffix_dedup
+import pytest
+
+from botsieve.llm import components, exact_dedup, near_dedup, suffix_dedup
 
 from .rows import documents, prose, texts
 
@@ -78,6 +80,26 @@ def _without_repeats(rows, size=200):
     return sorted(out)
 
 
+def test_near_duplicates_in_a_large_group(spark):
+    """More copies than a small bucket holds, each with one word of its own."""
+    words = prose(50, 200).split()
+    copies = [(i, " ".join([*words[:i], f"own{i}", *words[i + 1:]])) for i in range(10, 110)]
+    found = near_dedup.near_duplicates(documents(spark, [*copies, (200, prose(51, 200))])).collect()
+    assert {(r["doc_id"], r["class_id"], r["class_size"]) for r in found} == {*((i, 10, 100) for i, _ in copies), (200, 200, 1)}
+
+
+@pytest.mark.parametrize("held", [4, 1 << 20])
+def test_components(spark, monkeypatch, held):
+    """Chains, stars and rings, also when no task holds a whole component."""
+    monkeypatch.setattr(components, "TASK_LINKS", held)
+    chain = [(i, i + 1) for i in range(0, 12)]
+    star = [(50, i) for i in range(40, 60)]
+    ring = [(i, 100 + (i - 99) % 7) for i in range(100, 107)]
+    links = spark.createDataFrame([*chain, *star, *ring, (7, 6), (70, 70)], "a long, b long").repartition(5)
+    found = sorted(tuple(r) for r in components.components(links).collect())
+    assert found == [*((i, 0) for i in range(13)), *((i, 40) for i in range(40, 60)), *((i, 100) for i in range(100, 107))]
+
+
 def test_repeated_passages(spark, monkeypatch):
     rows = [(i, t if i != 8 else t[:9000]) for i, t in texts()]
     want = _without_repeats(rows)
