@@ -14,7 +14,7 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 
 def prepare(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC times, local session merging, RocksDB state.
+    """Session settings every job relies on: UTC times, early session merging in streams, RocksDB state.
 
     Stream state grows with addresses times open windows; RocksDB keeps it
     off the JVM heap and checkpoints it incrementally.  A query restarted from

@@ -93,6 +93,11 @@ def expiring_blocklist(spark: SparkSession, folder: str, ttl_seconds: int = DEFA
     return entries.select("key", "ip", "blocked_at", "expires_at")
 
 
+def blocklist_refresh(spark: SparkSession, folder: str, ttl_seconds: int = 900) -> DataFrame:
+    """The expiring blocklist when each new verdict extends a live entry, so that a steady bot stays blocked."""
+    return expiring_blocklist(spark, folder, ttl_seconds, refresh=True)
+
+
 def blocklist_merge(spark: SparkSession, folder: str, ttl_seconds: int = DEFAULT_TTL_SECONDS,
                     target: str | None = None) -> DataFrame:
     """New bot verdicts added to the existing blocklist history, honouring live entries.
@@ -272,6 +277,19 @@ EXPIRING_BLOCKLIST_SQL = "WITH RECURSIVE" + SCORED_CTE + "," + \
 SELECT i.key, i.ip, i.t AS blocked_at, i.t_end AS expires_at
 FROM walk w JOIN items i USING (key, rn) WHERE w.accepted"""
 
+BLOCKLIST_REFRESH_SQL = "WITH" + SCORED_CTE + """,
+bot AS (
+    SELECT ip, window_end AS t, lag(window_end) OVER (PARTITION BY ip ORDER BY window_end) AS before
+    FROM scored WHERE score > 0
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN before IS NULL OR t >= before + INTERVAL 900 SECOND THEN 1 ELSE 0 END)
+              OVER (PARTITION BY ip ORDER BY t) AS entry
+    FROM bot
+)
+SELECT 'bots_' || ip AS key, ip, min(t) AS blocked_at, max(t) + INTERVAL 900 SECOND AS expires_at
+FROM numbered GROUP BY ip, entry"""
+
 PROFILE_FAN_OUT_SQL = "WITH RECURSIVE" + SCORED_CTE + "," + \
     _WRITES_FROM_SCORED.format(source="scored") + _FOLD + """
 SELECT i.key, i.ip, i.value, i.t AS blocked_at, i.t_end AS expires_at

@@ -23,6 +23,7 @@ def write_profiles(profiles: DataFrame, path: str, batch_id: int) -> None:
     """Append the profiles of micro-batch ``batch_id``; a replay overwrites its own rows."""
     out = profiles.select(*PROFILE_COLUMNS).withColumn("window_date", utc_day("window_start")) \
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+    out = out.hint("rebalance", F.col("window_date"))  # few files for each date, several for a large one
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_date", "batch_id").parquet(path))
 
