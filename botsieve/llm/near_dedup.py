@@ -8,7 +8,9 @@ only up to the time by which a document of that size has surely filled its
 coordinates, so a signature costs about as much as reading the text.
 
 Documents that agree in a whole band of coordinates are candidates; candidate
-pairs are checked on their full sets.
+pairs are checked on their full sets.  Where very many agree in a band, a few
+comparisons each join up the copies of one text; what is left apart, such as
+letters on one form, is joined on the rarest word runs.
 """
 
 from __future__ import annotations
@@ -153,14 +155,14 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of sets to compare, a number that grows with the sets and not with their pairs.
+def candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b)`` of sets to compare first, and the members ``(band, key, node)`` of large buckets.
 
     In a small bucket all pairs are compared.  In a larger one each member is
     compared with the most central member, the one that shares most buckets,
     and with its neighbour when the bucket is sorted by the bands that follow,
-    which brings the closest documents together.  Large buckets are dealt out
-    over many tasks.
+    which brings the closest documents together; its other pairs are left to
+    ``rare_run_pairs``.  Large buckets are dealt out over many tasks.
     """
     after = [F.expr(f"get(bands, (band + {i}) % {BANDS})").alias(f"next{i}") for i in (1, 2)]
     rows = sets.select("node", "bands", F.posexplode("bands").alias("band", "key")).select("node", "band", "key", *after)
@@ -173,7 +175,46 @@ def candidates(sets: DataFrame) -> DataFrame:
         "band", "key", "node", small.alias("small"), "centre", *place, F.when(~small, F.col("node")).alias("last")), "members")
     order = ["band", "key", "next1", "next2", "last"]
     dealt = members.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "key", "node", "small", "centre")
-    return written(dealt.mapInArrow(_bucket_pairs, "a long, b long").distinct(), "candidates")
+    pairs = written(dealt.mapInArrow(_bucket_pairs, "a long, b long").distinct(), "candidates")
+    return pairs, members.where("not small").select("band", "key", "node")
+
+
+def _single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in ta.slices(iter([batch]), "runs"):
+            raw, bounds = ta.flat_bytes(part.column("runs"))
+            size = np.diff(bounds) // 8
+            node, top = (np.repeat(part.column(c).to_numpy(), size) for c in ("node", "component"))
+            run = np.frombuffer(raw.tobytes(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node, top, np.repeat(size, size), run)], ["node", "component", "size", "run"])
+
+
+def rare_run_pairs(members: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` from different components that can be similar enough; ``members`` have ``node``, ``component`` and ``runs``.
+
+    Put the runs of every set in one common order, the rarest first.  Sets of x
+    and y runs that are similar enough have at least c = s / (1 + s) * (x + y)
+    in common, so the first x - c + 1 runs of one and the first y - c + 1 of the
+    other share a run.  Sets that share a form and are not similar enough have
+    fewer than c runs of it, which all come later, so a form makes no pairs.
+    Runs within one component come first of all and are not joined.
+    """
+    runs = members.mapInArrow(_single_runs, "node long, component long, size long, run long")
+    holders = runs.groupBy("run", "component").agg(F.count("*").alias("n")).groupBy("run").agg(
+        F.count("*").alias("holders"), F.max(F.struct("n", "component"))["component"].alias("main")).where("holders > 1")
+    own = Window.partitionBy("node")
+    before = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "run")) - 1
+    # The size of the largest set with which this run is among the first ones; the small addition is for rounding.
+    reach = (F.col("size") - before) * (1 + 1 / SIMILARITY) - F.col("size") + 1e-6
+    first = written(runs.join(holders, "run").withColumn("reach", reach).where(F.col("reach") >= SIMILARITY * F.col("size")).select(
+        "run", "node", "component", "size", "reach", (F.col("component") == F.col("main")).alias("in_main")), "rare-runs")
+    small, large = first.where("reach >= size").alias("x"), first.alias("y")
+    fits = F.expr("x.run = y.run and x.component <> y.component and y.size <= x.reach and x.size <= y.reach "
+                  "and (x.size < y.size or x.size = y.size and x.node < y.node)")
+    # One of each pair is outside the run's largest component, whose members are never matched with each other.
+    found = small.where("not in_main").join(large, fits).select("x.node", F.col("y.node").alias("other")).unionByName(
+        small.where("in_main").join(large.where("not in_main"), fits).select("x.node", F.col("y.node").alias("other")))
+    return written(found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "rare-run-pairs")
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,9 +234,9 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text_key")
 
 
-def near_links(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """The candidate pairs whose sets of word runs are similar enough."""
-    pairs = candidates(sets)
+def near_components(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the sets that are linked by pairs of similar enough sets."""
+    pairs, crowded = candidates(sets)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
         sets.select("node", _row_key().alias("row_key")), "node")
     texts = documents.select("doc_id", "text", text_key(F.col("text")).alias("text_key")).select("text", _row_key().alias("row_key"))
@@ -211,7 +252,18 @@ def near_links(documents: DataFrame, sets: DataFrame) -> DataFrame:
 
     full = written(texts.select("node", "text").mapInArrow(run, "node long, runs binary"), "word-runs")
     one, two = (full.select(F.col("node").alias(x), F.col("runs").alias(f"runs_{x}")) for x in "ab")
-    return pairs.join(one, "a").join(two, "b").mapInArrow(_overlaps, "a long, b long")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return pairs.join(one, "a").join(two, "b").mapInArrow(_overlaps, "a long, b long")
+
+    linked = written(components(similar(pairs)), "first-components")
+    crowded = crowded.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = crowded.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    members = written(crowded.join(apart, ["band", "key"], "left_semi").select("node", "component").distinct(), "crowded")
+    if members.isEmpty():
+        return linked
+    more = similar(rare_run_pairs(members.join(full, "node")))
+    return components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -229,7 +281,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("set_key", "set_more", "first", "first.doc_id", "first.text_key", "copies", "bands", F.monotonically_increasing_id().alias("node")),
         "distinct-sets",
     )
-    linked = sets.select("node", "first", "copies").join(components(near_links(documents, sets)), "node")
+    linked = sets.select("node", "first", "copies").join(near_components(documents, sets), "node")
     best = linked.groupBy("component").agg(F.min("first").alias("class_first"), F.sum("copies").alias("class_size"))
     classes = linked.select("node", "component").join(best, "component").drop("component")
     classes = sets.select("set_key", "set_more", "node", "first", "copies").join(classes, "node", "left").select(

@@ -88,6 +88,16 @@ def test_near_duplicates_in_a_large_group(spark):
     assert {(r["doc_id"], r["class_id"], r["class_size"]) for r in found} == {*((i, 10, 100) for i, _ in copies), (200, 200, 1)}
 
 
+def test_near_duplicates_on_one_form(spark):
+    """Letters on a long form are 0.79 similar to each other; each has one near copy, 0.83 similar."""
+    form, rows = prose(52, 180), []
+    for i in range(0, 1600, 2):
+        both = " ".join(f"both{i}x{k}" for k in range(6))
+        rows += [(j, f"{form} {both} " + " ".join(f"own{j}x{k}" for k in range(18))) for j in (i, i + 1)]
+    found = near_dedup.near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["class_size"]) for r in found) == [(i, i - i % 2, 2) for i in range(1600)]
+
+
 @pytest.mark.parametrize("held", [4, 1 << 20])
 def test_components(spark, monkeypatch, held):
     """Chains, stars and rings, also when no task holds a whole component."""
