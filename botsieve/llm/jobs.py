@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import byte_bpe, chat, exact_dedup, html_text, language_model, licenses, near_dedup, packing, quality, suffix_dedup
+from . import (
+    benchmark_leaks, byte_bpe, chat, exact_dedup, html_text, language_model, licenses, near_dedup, packing, quality, resampling, suffix_dedup,
+)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +82,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of the benchmark, and a digest of the items they come from."""
+    leaks = benchmark_leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return leaks.select(
+        "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark, with every document's weight and score."""
+    drawn = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
