@@ -33,7 +33,7 @@ _APART = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # ASCII characters other than
 def words(text: Column) -> Column:
     """The words of a text, A-Z in lower case; none for null."""
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(f"[^{_APART}]+"), F.lit(0))
+    return F.array_remove(F.split(lower, f"[{_APART}]+"), "")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -55,20 +55,23 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     halves = {length: (length + 1) // 2 for length in lengths}
     blocks = windows.sparkSession.createDataFrame([], "block long")
     for length, half in halves.items():
-        inner = F.expr(f"transform(sequence(1, {half}), i -> xxhash64(slice(window, i, {half}), {length}))")
+        inner = F.expr(f"transform(sequence(1, {half}), i -> xxhash64(array_join(slice(window, i, {half}), ' '), {length}))")
         blocks = blocks.union(windows.where(F.size("window") == length).select(F.explode(inner)))
     blocks = written(blocks.distinct(), "benchmark-blocks")
 
+    scanned = documents.select("doc_id", text_key(F.col("text")).alias("key"), words(F.col("text")).alias("words"))
     # A document's first row has no length: it stands for the document itself and passes both joins unmatched.
-    rows = ["array(struct(key as block, 0 as length, size(words) as start, cast(null as array<string>) as around))"]
+    rows = ["array(struct(key as block, 0 as length, size(words) as start, '' as around))"]
     for length, half in halves.items():
-        rows.append(f"""transform(slice(sequence(0, size(words) div {half}), 1, size(words) div {half}), i -> struct(
-            xxhash64(slice(words, i * {half} + 1, {half}), {length}) as block, {length} as length,
-            greatest((i - 1) * {half} + 1, 0) as start,
-            slice(words, greatest((i - 1) * {half} + 1, 0) + 1, least(i, 1) * {half - 1} + {length}) as around))""")
-    scanned = documents.select("doc_id", text_key(F.col("text")).alias("key"), words(F.col("text")).alias("words"))
+        # Each half window of the document as one text, the last one perhaps shorter.
+        one = ", ".join(f"get(words, {half} * i + {k})" for k in range(half))
+        scanned = scanned.withColumn(f"cut{length}", F.expr(
+            f"transform(slice(sequence(0, size(words)), 1, ceil(size(words) / {half})), i -> concat_ws(' ', {one}))"))
+        rows.append(f"""transform(cut{length}, (block, i) -> struct(xxhash64(block, {length}) as block, {length} as length,
+            greatest(i - 1, 0) * {half} as start, concat_ws(' ', get(cut{length}, i - 1), block, get(cut{length}, i + 1)) as around))""")
     looked_up = scanned.select("doc_id", "key", F.inline(F.concat(*map(F.expr, rows)))).join(
         _sent(blocks.withColumn("known", F.lit(True)), MOST_SENT_BLOCKS), "block", "left").where("length = 0 or known")
+    looked_up = looked_up.withColumn("around", F.split("around", " "))
 
     # The mark in front keeps a document's own row apart from any window, and such rows from meeting in one task.
     near = F.expr("""if(length = 0, array(struct(start, array(concat('#', key)) as window)),
@@ -111,11 +114,10 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDO
     same = rows["id"].eqNullSafe(leaks["doc_id"]) & (text_key(rows["body"]) == leaks["key"])
     if whole_documents:
         return rows.join(leaks, same, "left_anti").select("row.*")
-    pieces = F.regexp_extract_all("body", F.lit(f"[{_APART}]*[^{_APART}]+"), F.lit(0))
+    pieces = F.split("body", f"(?<=[^{_APART}])(?=[{_APART}])")  # each word with what parts it from the word before
     # Stretches to keep lie between the hit words: from one word after a hit to the next hit.
     cut = rows.join(leaks, same, "left").withColumn("pieces", F.when(F.col("hit_words").isNotNull(), pieces))
     kept = F.expr("""transform(concat(array(-1), hit_words), (at, i) ->
         array_join(slice(pieces, at + 2, coalesce(get(hit_words, i), size(pieces)) - at - 1), ''))""")
-    tail = F.expr("substr(body, char_length(array_join(pieces, '')) + 1)")
-    text = F.when(F.col("pieces").isNull(), F.col("body")).otherwise(F.concat(F.array_join(kept, ""), tail))
+    text = F.when(F.col("pieces").isNull(), F.col("body")).otherwise(F.array_join(kept, ""))
     return cut.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns])
