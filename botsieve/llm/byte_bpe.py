@@ -28,7 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WIDE_SPACE = regex.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
 _NO_PAIR = np.int32(2**31 - 1)
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _LONG = 64
 
 
@@ -129,19 +129,29 @@ def merge_long(ids: np.ndarray, table: PairTable) -> np.ndarray:
     return ids
 
 
+class Decoder:
+    """The bytes of each token of one vocabulary."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_length = np.array([len(t) for t in tokens], np.int64)
+        self.token_start = np.cumsum(self.token_length) - self.token_length
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the ids stand for, and the bounds of each document's bytes."""
+        length = self.token_length[ids]
+        return ta.gather(self.token_bytes, self.token_start[ids], length), np.concatenate([[0], np.cumsum(length)])[bounds]
+
+
 class ByteBpe:
-    """Encoder and decoder for one vocabulary."""
+    """Encoder for one vocabulary."""
 
-    def __init__(self, raw: bytes, pattern: str = PATTERN):
-        self.tokens = read_ranks(raw)
-        self.table = PairTable(self.tokens)
-        single = {token: i for i, token in enumerate(self.tokens) if len(token) == 1}
+    def __init__(self, tokens: list[bytes], pattern: str = PATTERN):
+        self.table = PairTable(tokens)
+        single = {token: i for i, token in enumerate(tokens) if len(token) == 1}
         self.byte_ids = np.array([single[bytes([b])] for b in range(256)], np.int32)
         self.pattern = regex.compile(pattern)
         self.cache = TokenCache(self._encode_strings)
-        self.token_bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
-        self.token_length = np.array([len(t) for t in self.tokens], np.int64)
-        self.token_start = np.cumsum(self.token_length) - self.token_length
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         length = np.array([len(p) for p in pieces], np.int64)
@@ -216,19 +226,19 @@ class ByteBpe:
             start, end = np.concatenate([start[keep], bounds[rows]]), np.concatenate([end[keep], bounds[rows + 1]])
             order = np.argsort(start, kind="stable")
             start, end = start[order], end[order]
-        sums = ta.prefix_sums(data)
-        ids, count = self.cache.ids_of(ta.stretch_hash(sums, start, end), data, start, end)
+        ids, count = self.cache.ids_of(data, start, end)
         ends = np.concatenate([[0], np.cumsum(count)])
         return ids, ends[np.searchsorted(start, bounds, side="left")]
 
-    def decode(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes that the ids stand for."""
-        return ta.gather(self.token_bytes, self.token_start[ids], self.token_length[ids])
+
+@lru_cache(maxsize=2)
+def _encoder(raw: bytes) -> ByteBpe:
+    return ByteBpe(read_ranks(raw))
 
 
 @lru_cache(maxsize=2)
-def _codec(raw: bytes) -> ByteBpe:
-    return ByteBpe(raw)
+def _decoder(raw: bytes) -> Decoder:
+    return Decoder(read_ranks(raw))
 
 
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -236,23 +246,28 @@ def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)]).cast(pa.binary())
 
 
-def encode(documents: DataFrame, ranks: str) -> DataFrame:
+def encode(documents: DataFrame, ranks: str, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of every whole text.
 
     ``ranks`` is the path of a ``.tiktoken`` file, read here and sent to the
     workers (under two megabytes).  A null or empty text has no ids; repeated
-    rows are encoded like any other.
+    rows are encoded like any other.  ``with_decoded`` adds ``decoded``, read back
+    from the ids in the same pass.
     """
     with open(ranks, "rb") as file:
         raw = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(raw)
+        encoder = _encoder(raw)
         for batch in ta.slices(batches, "text", _SLICE_BYTES):
-            ids, bounds = codec.encode(*ta.flat_bytes(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binary(ids.astype("<u4"), bounds)], ["doc_id", "ids"])
+            ids, bounds = encoder.encode(*ta.flat_bytes(batch.column("text")))
+            columns = {"doc_id": batch.column("doc_id"), "ids": _binary(ids.astype("<u4"), bounds)}
+            if with_decoded:
+                columns["decoded"] = _binary(*_decoder(raw).decode(ids, bounds))
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids binary")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary" + ", decoded binary" * with_decoded)
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -261,12 +276,10 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
         raw = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(raw)
         for batch in ta.slices(batches, "ids", _SLICE_BYTES):
             data, bounds = ta.flat_bytes(batch.column("ids"))
             ids = data.view("<u4") if len(data) else np.zeros(0, np.uint32)
-            ends = np.concatenate([[0], np.cumsum(codec.token_length[ids])])
-            yield pa.RecordBatch.from_arrays([*batch.columns, _binary(codec.decode(ids), ends[bounds // 4])], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _binary(*_decoder(raw).decode(ids, bounds // 4))], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, fields + ", decoded binary")

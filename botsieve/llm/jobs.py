@@ -44,7 +44,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text that they decode to."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    read = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    read = byte_bpe.encode(read_table(spark, folder, "documents"), ranks, with_decoded=True)
     return read.select(
         "doc_id", F.expr("length(ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

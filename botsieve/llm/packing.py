@@ -29,10 +29,7 @@ from .token_cache import TokenCache
 WINDOW = 4096
 END_ID = 2
 
-#: Sources with a queue of their own; documents of all further ones share a queue.
-MOST_QUEUES = 512
-
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=2)
@@ -64,7 +61,7 @@ def tokenize(documents: DataFrame, tokenizer_json: str, end_id: int = END_ID) ->
         for batch in ta.slices(batches, "text", _SLICE_BYTES):
             data, bounds = ta.flat_bytes(batch.column("text"))
             start, end, doc = ta.words(data, bounds)
-            ids, count = cache.ids_of(ta.stretch_hash(ta.prefix_sums(data), start, end), data, start, end)
+            ids, count = cache.ids_of(data, start, end)
             ends = np.concatenate([[0], np.cumsum(count)])[np.searchsorted(doc, np.arange(1, len(bounds)))]
             ids = np.insert(ids, ends, end_id).astype("<u4")
             ends = ends + np.arange(1, len(bounds))
@@ -91,7 +88,7 @@ class Phase:
     """A stretch of the output in which the same queues run: ``marks`` are running sums of their token counts."""
 
     begin: int
-    marks: tuple[int, ...]
+    marks: np.ndarray
 
 
 class Mixture:
@@ -116,7 +113,7 @@ class Mixture:
                 self.starts[q].append(totals[q] - left[q])
                 marks.append(marks[-1] + took.get(q, 0))
                 left[q] -= took.get(q, 0)
-            self.phases.append(Phase(begin, tuple(marks)))
+            self.phases.append(Phase(begin, np.array(marks, np.int64)))
             begin += marks[-1]
         # The last tokens fill sequences whose lengths are powers of two, which need no padding.
         self.tail, rest = [begin // window * window], begin % window
@@ -130,7 +127,7 @@ class Mixture:
         while start < length:
             n = bisect_right(self.starts[queue], place + start) - 1
             phase = self.phases[n]
-            low, high, total = phase.marks[i], phase.marks[i + 1], phase.marks[-1]
+            low, high, total = (int(phase.marks[j]) for j in (i, i + 1, -1))  # their products outgrow 64 bits
             at = place + start - self.starts[queue][n]
 
             def taken(rounds: int) -> tuple[int, int]:
@@ -157,11 +154,15 @@ class Mixture:
             start += take
 
 
-def _queues(documents: DataFrame) -> dict[str, int]:
-    """Numbers of the sources with most documents; the count reads the source column only."""
+def _queues(documents: DataFrame, weights: Mapping[str, float] | None, window: int) -> dict[str, int]:
+    """Numbers of the sources that have a queue of their own: those given a weight, else the largest.
+
+    A queue gives at least one token to each window, so there is no room for more queues than ``window``.
+    """
+    if weights:
+        return {source: i for i, source in enumerate(sorted(weights), 1)}
     named = documents.groupBy("source").count().where("source is not null")
-    rows = named.orderBy(F.desc("count"), "source").limit(MOST_QUEUES).collect()
-    return {r["source"]: i + 1 for i, r in enumerate(rows)}
+    return {r["source"]: i for i, r in enumerate(named.orderBy(F.desc("count"), "source").limit(window).collect(), 1)}
 
 
 def pack(documents: DataFrame, tokenizer: str, weights: Mapping[str, float] | None = None,
@@ -172,24 +173,27 @@ def pack(documents: DataFrame, tokenizer: str, weights: Mapping[str, float] | No
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset``.  ``weights`` gives target shares by source; by default each
     source keeps its own share of the corpus, so all queues last to the end.
-    Documents without a source share a queue.  Every id is in one piece, and
-    no sequence is padded.  ``tokenizer`` is the path of a ``tokenizers`` file.
+    Documents without a source, or without a weight where there are weights, share
+    a queue.  Every id is in one piece, and no sequence is padded.  Repeated rows
+    are packed each on their own.  ``tokenizer`` is the path of a ``tokenizers`` file.
     """
     with open(tokenizer, encoding="utf-8") as file:
         tokenizer_json = file.read()
     spark = documents.sparkSession
-    queues = _queues(documents)
+    if "source" not in documents.columns:
+        documents = documents.withColumn("source", F.lit(None).cast("string"))
+    queues = _queues(documents, weights, window)
     number = spark.createDataFrame([(k, v) for k, v in queues.items()], "source string, queue int")
     rows = documents.select("doc_id", "text", F.col("source").cast("string").alias("source"))
     if queues:
-        rows = rows.join(F.broadcast(number), "source", "left")  # at most MOST_QUEUES rows
+        rows = rows.join(F.broadcast(number), "source", "left")  # a row for each queue
     else:
         rows = rows.withColumn("queue", F.lit(None).cast("int"))
     tokens = written(tokenize(rows.select("doc_id", "text", F.coalesce("queue", F.lit(0)).alias("queue")), tokenizer_json, end_id), "tokens")
 
     parts = written(tokens.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("n")), "queue-parts")
     totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    by_queue = {queues.get(s, 0): float(w) for s, w in weights.items()} if weights else None
+    by_queue = {queues[s]: float(w) for s, w in weights.items()} if weights else None
     begin = parts.select("queue", "part", (
         F.sum("n").over(Window.partitionBy("queue").orderBy("part")) - F.col("n")
     ).alias("begin"))

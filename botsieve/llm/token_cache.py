@@ -1,7 +1,6 @@
 """Token ids of short strings, remembered between batches.
 
 A corpus repeats its words, so a tokenizer need only see each distinct one.
-Strings are known by their hash; all lookups and copies run on whole arrays.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ import numpy as np
 
 from .text_arrays import gather
 
-#: Distinct strings that a worker remembers before it starts afresh.
-MOST_KNOWN = 2_000_000
+#: A worker starts afresh once it knows this many strings, or this many bytes of them.
+MOST_KNOWN, MOST_BYTES = 400_000, 16 << 20
 
 
 class TokenCache:
@@ -24,31 +23,26 @@ class TokenCache:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
+        self.number: dict[bytes, int] = {}
+        self.bytes = 0
         self.begin = np.zeros(0, np.int64)
         self.count = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def ids_of(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ids_of(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the stretches [start, end) of ``data``, in a row, and the number of ids of each."""
-        distinct, first, each = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.keys) > MOST_KNOWN:
+        if len(self.number) > MOST_KNOWN or self.bytes > MOST_BYTES:
             self._clear()
-        at = np.searchsorted(self.keys, distinct)
-        new = np.ones(len(distinct), bool)
-        inside = at < len(self.keys)
-        new[inside] = self.keys[at[inside]] != distinct[inside]
-        if new.any():
-            raw = data.tobytes()
-            rows = first[new]
-            ids, count = self.encode([raw[a:b] for a, b in zip(start[rows].tolist(), end[rows].tolist())])
-            begin = len(self.ids) + np.cumsum(count) - count
+        raw = data.tobytes()
+        strings = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        new = list(set(strings) - self.number.keys())
+        if new:
+            ids, count = self.encode(new)
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            self.bytes += sum(map(len, new))
+            self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(count) - count])
+            self.count = np.concatenate([self.count, count])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            keys_now = np.concatenate([self.keys, distinct[new]])
-            order = np.argsort(keys_now, kind="stable")
-            self.keys = keys_now[order]
-            self.begin = np.concatenate([self.begin, begin])[order]
-            self.count = np.concatenate([self.count, count])[order]
-            at = np.searchsorted(self.keys, distinct)
-        count = self.count[at][each]
-        return gather(self.ids, self.begin[at][each], count), count
+        at = np.fromiter(map(self.number.__getitem__, strings), np.int64, len(strings))
+        count = self.count[at]
+        return gather(self.ids, self.begin[at], count), count
