@@ -73,7 +73,8 @@ def _window_items(window: SlidingWindow) -> Column:
     return F.array_compact(F.array(*items))
 
 
-def _explode_windows(df: DataFrame, window: SlidingWindow) -> DataFrame:
+def explode_windows(df: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Each event once for each window that holds it, with ``window_start`` and ``window_end``."""
     return (
         df.withColumn("w", F.explode(_window_items(window)))
         .withColumn("window_start", F.col("w.window_start"))
@@ -89,14 +90,14 @@ def counted_in_window() -> Column:
 
 def watermarked_profiles(marked: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
     """Profiles of counted events, open windows included."""
-    rows = _explode_windows(marked, window).where(counted_in_window())
+    rows = explode_windows(marked, window).where(counted_in_window())
     return profile_by(rows, "ip", "window_start", "window_end").select(
         "ip", "window_start", "window_end", *PROFILE_VALUES)
 
 
 def finalized_profiles(marked: DataFrame, window: SlidingWindow = SlidingWindow()) -> DataFrame:
     """Profiles of windows closed by the final watermark, each emitted once."""
-    rows = _explode_windows(marked, window).where(
+    rows = explode_windows(marked, window).where(
         counted_in_window() & (F.col("window_end") <= F.col("final_watermark")))
     return profile_by(rows, "ip", "window_start", "window_end").select(
         "ip", "window_start", "window_end", *PROFILE_VALUES)

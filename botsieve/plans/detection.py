@@ -199,7 +199,7 @@ RUN_DETECTION_SQL = "WITH" + SCORED_CTE + """
 SELECT 'sstream' AS mode, ip, window_start, window_end, events, clicks, views, category_ids, score
 FROM scored WHERE score > 0"""
 
-_SESSIONS = """,
+SESSIONS_CTE = """,
 ordered AS (
     SELECT *, lag({clock}) OVER (PARTITION BY ip, bs ORDER BY {clock}) AS prev_clock FROM bk
 ),
@@ -216,7 +216,7 @@ flushed AS (
     FROM parts GROUP BY ip, bs, part
 )"""
 
-EVENT_TIME_IDLE_FLUSH_SQL = "WITH" + BUCKET_CTE + _SESSIONS.format(clock="event_time") + """
+EVENT_TIME_IDLE_FLUSH_SQL = "WITH" + BUCKET_CTE + SESSIONS_CTE.format(clock="event_time") + """
 SELECT ip, bucket_start, first_clock AS first_event, last_event, flushed_at, events, clicks, views, category_ids
 FROM flushed"""
 
@@ -224,11 +224,13 @@ _ARRIVAL_BUCKET_CTE = BUCKET_CTE.replace(
     "SELECT unix_time, to_timestamp(unix_time) AS event_time,",
     "SELECT unix_time, to_timestamp(unix_time) AS event_time, received_at,")
 
-IDLE_FLUSH_SQL = "WITH" + _ARRIVAL_BUCKET_CTE + _SESSIONS.format(clock="received_at") + """
+FLUSHED_CTE = _ARRIVAL_BUCKET_CTE + SESSIONS_CTE.format(clock="received_at")
+
+IDLE_FLUSH_SQL = "WITH" + FLUSHED_CTE + """
 SELECT ip, bucket_start, first_clock AS first_arrival, flushed_at, events, clicks, views, category_ids
 FROM flushed"""
 
-BUCKET_BOT_DETECTION_SQL = "WITH" + _ARRIVAL_BUCKET_CTE + _SESSIONS.format(clock="received_at") + """
+BUCKET_BOT_DETECTION_SQL = "WITH" + FLUSHED_CTE + """
 SELECT * FROM (
     SELECT ip, bucket_start, flushed_at, events, clicks, views, category_ids,
            events > 1000 AS high_rate, (views = 0 OR clicks >= 4 * views) AS high_click_ratio,

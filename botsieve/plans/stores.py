@@ -166,11 +166,10 @@ def profile_fan_out(spark: SparkSession, folder: str, ttl_seconds: int = DEFAULT
 
 
 def write_key_value(spark: SparkSession, folder: str, ttl_seconds: int = DEFAULT_TTL_SECONDS,
-                    factory=None) -> DataFrame:
-    """Set members and blocklist entries from the stored registry, delivered from the executors.
+                    factory=keyvalue.RecordingClient) -> DataFrame:
+    """Set members and blocklist entries from the stored registry, delivered from the workers.
 
-    ``factory`` builds one store client per partition; by default commands are
-    appended to JSON files in a run folder, which is read back and returned.
+    ``factory`` builds a store client for each task.  Returns the requests sent.
     """
     scored = det.score_profiles(_compacted(spark, folder), RuleLimits())
     text = render.profile_summary()
@@ -179,14 +178,9 @@ def write_key_value(spark: SparkSession, folder: str, ttl_seconds: int = DEFAULT
             F.lit("member").alias("kind"), F.lit(BOTS_SET).alias("name"), text.alias("value")))
     entries = bl.first_write_wins(bl.verdict_writes(scored.where(F.col("score") > 0), BLOCKLIST_PREFIX), ttl_seconds)
     commands = members.unionByName(entries.select(F.lit("entry").alias("kind"), F.col("key").alias("name"), "value"))
-    out = None
-    if factory is None:
-        out = f"{run_folder(spark, 'write_key_value')}/store"
-        factory = keyvalue.FolderStoreFactory(out)
-    keyvalue.deliver(commands, factory, ttl_seconds)
-    if out is None:
-        return commands
-    return spark.read.schema("command string, key string, value string, ttl_seconds int").json(out)
+    log = keyvalue.request_log(f"{run_folder(spark, 'write_key_value')}/requests")
+    keyvalue.deliver(commands, factory, ttl_seconds, log)
+    return log.of_batch(spark, 0)
 
 
 # DuckDB statements of what the jobs above return (default limits, 10 s lifetime).
@@ -308,16 +302,8 @@ BLOCKLIST_MERGE_SQL = "WITH RECURSIVE" + SCORED_CTE + "," + \
 SELECT i.key, i.ip, i.t AS blocked_at, i.t_end AS expires_at
 FROM walk w JOIN items i USING (key, rn) WHERE w.accepted"""
 
-EXPIRING_SET_SQL = "WITH" + COMPACTED_CTE + """,
-writes AS (
-    SELECT 'logs' AS set_name, 'ip: ' || ip || ', event rate: ' || events || ', clicks: ' || clicks
-           || ', views: ' || views || ', categories: ' || len(category_ids) AS member, window_end AS t
-    FROM cscored
-    UNION ALL
-    SELECT 'bots', 'ip: ' || ip || ', event rate: ' || events || ', clicks: ' || clicks
-           || ', views: ' || views || ', categories: ' || len(category_ids), window_end
-    FROM cscored WHERE score > 0
-),
+# Members of expiring sets from their "writes": a set lives on while writes are less than 10 s apart.
+SET_MEMBERS = """,
 times AS (SELECT DISTINCT set_name, t FROM writes),
 lives AS (
     SELECT *, sum(CASE WHEN prev IS NULL OR t >= prev + INTERVAL 10 SECOND THEN 1 ELSE 0 END)
@@ -329,6 +315,17 @@ SELECT w.set_name, w.member, min(w.t) AS added_at, e.expires_at
 FROM writes w JOIN lives l USING (set_name, t) JOIN ends e USING (set_name, life)
 GROUP BY w.set_name, w.member, l.life, e.expires_at"""
 
+EXPIRING_SET_SQL = "WITH" + COMPACTED_CTE + """,
+writes AS (
+    SELECT 'logs' AS set_name, 'ip: ' || ip || ', event rate: ' || events || ', clicks: ' || clicks
+           || ', views: ' || views || ', categories: ' || len(category_ids) AS member, window_end AS t
+    FROM cscored
+    UNION ALL
+    SELECT 'bots', 'ip: ' || ip || ', event rate: ' || events || ', clicks: ' || clicks
+           || ', views: ' || views || ', categories: ' || len(category_ids), window_end
+    FROM cscored WHERE score > 0
+)""" + SET_MEMBERS
+
 WRITE_REGISTRY_SQL = "WITH" + SLIDING_CTE + """
 SELECT *, (window_start AT TIME ZONE 'UTC')::DATE AS window_date FROM prof"""
 

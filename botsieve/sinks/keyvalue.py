@@ -1,82 +1,70 @@
 """Delivery of set members and blocklist entries to an external key-value store.
 
-Rows are sent from the executors, one client per partition, never through
-the Spark driver.  The caller passes a factory that builds a client on the
-executor; a client has ``add_member(set_name, member, ttl_seconds)``,
+Requests go out from the workers, one client for each task, never through the
+Spark driver.  The caller passes a factory that builds a client on the worker; a
+client has ``add_member(set_name, member, ttl_seconds)``,
 ``set_if_absent(key, value, ttl_seconds)`` and ``close()``.
+
+Each request sent becomes a row of a log table.  A task that fails is run again
+and sends its requests again: the store must treat them as it treats any repeat,
+and a key that is set already stays as it is.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import sys
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# The delivery code runs in executor Python workers; ship it with the task so
+from .batches import BatchTable
+
+# The delivery code runs in Python workers; ship it with the task so
 # the workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ADD_MEMBER, SET_IF_ABSENT = "SADD", "SET_NX"
+REQUEST_SCHEMA = "command string, key string, value string, ttl_seconds int"
 
-class FolderStoreClient:
-    """A client that writes its commands as JSON lines to a file in a shared folder.
-
-    Useful where no store is reachable: the folder can be read back as a table.
-    The file is named after the delivery and the task's partition, so a
-    retried task replaces its earlier attempt's file instead of adding to it.
-    """
-
-    def __init__(self, folder: str, delivery: str):
-        from pyspark import TaskContext
 
-        path = folder[len("file:"):] if folder.startswith("file:") else folder
-        os.makedirs(path, exist_ok=True)
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
-        self._file = open(os.path.join(path, f"{delivery}-part-{part:05d}.json"), "w", encoding="utf-8")
+class RecordingClient:
+    """Stands in for a store where none is reachable: the log of requests is then the only trace."""
 
     def add_member(self, set_name: str, member: str, ttl_seconds: int) -> None:
-        self._write({"command": "SADD", "key": set_name, "value": member, "ttl_seconds": ttl_seconds})
+        pass
 
     def set_if_absent(self, key: str, value: str, ttl_seconds: int) -> None:
-        self._write({"command": "SET_NX", "key": key, "value": value, "ttl_seconds": ttl_seconds})
-
-    def _write(self, record: dict) -> None:
-        self._file.write(json.dumps(record, ensure_ascii=False) + "\n")
+        pass
 
     def close(self) -> None:
-        self._file.close()
-
-
-class FolderStoreFactory:
-    """Picklable factory of :class:`FolderStoreClient` for one folder."""
+        pass
 
-    def __init__(self, folder: str):
-        self.folder = folder
-        self.delivery = uuid.uuid4().hex
 
-    def __call__(self) -> FolderStoreClient:
-        return FolderStoreClient(self.folder, self.delivery)
+def request_log(path: str) -> BatchTable:
+    """The table of all requests sent: ``command``, ``key``, ``value``, ``ttl_seconds`` and ``batch_id``."""
+    return BatchTable(path, REQUEST_SCHEMA)
 
 
-def _deliver_partition(factory: Callable, ttl_seconds: int) -> Callable[[Iterable], None]:
-    def run(rows: Iterable) -> None:
+def _send(factory: Callable, ttl_seconds: int) -> Callable[[Iterable], Iterator]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = factory()
         try:
-            for r in rows:
-                if r["kind"] == "member":
-                    client.add_member(r["name"], r["value"], ttl_seconds)
-                else:
-                    client.set_if_absent(r["name"], r["value"], ttl_seconds)
+            for batch in batches:
+                commands = []
+                for kind, name, value in zip(*(batch.column(c).to_pylist() for c in ("kind", "name", "value"))):
+                    member = kind == "member"
+                    (client.add_member if member else client.set_if_absent)(name, value, ttl_seconds)
+                    commands.append(ADD_MEMBER if member else SET_IF_ABSENT)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(commands, pa.string()), batch.column("name"), batch.column("value"),
+                     pa.array([ttl_seconds] * len(commands), pa.int32())], ["command", "key", "value", "ttl_seconds"])
         finally:
             client.close()
     return run
 
 
-def deliver(commands: DataFrame, factory: Callable, ttl_seconds: int) -> None:
-    """Send ``kind, name, value`` rows (``kind`` is ``member`` or ``entry``) to the store."""
-    commands.select("kind", "name", "value").foreachPartition(_deliver_partition(factory, ttl_seconds))
+def deliver(commands: DataFrame, factory: Callable, ttl_seconds: int, log: BatchTable, batch_id: int = 0) -> None:
+    """Send ``kind, name, value`` rows (``kind`` is ``member`` or ``entry``) to the store and log them."""
+    log.write(commands.select("kind", "name", "value").mapInArrow(_send(factory, ttl_seconds), REQUEST_SCHEMA), batch_id)

@@ -17,7 +17,7 @@ any layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.decode import event_fields, object_line_fields, with_json, with_parsed_object, yielded_events
@@ -65,12 +65,7 @@ def read_log_array(lines: DataFrame) -> DataFrame:
     whole = arrays.join(bad_files, "file_name", "left_semi").groupBy("file_name").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
                      "\n").alias("text"))
-    elements = F.try_variant_get("parsed", "$", "array<variant>")
-    whole = with_json(whole, "parsed", F.ltrim("text", F.lit(_BOM))).select("file_name", F.posexplode(elements).alias("pos", "element"))
-    whole = whole.withColumn("position", (F.col("pos") + 1).cast("long"))
-    is_object = F.schema_of_variant("element").startswith("OBJECT")
-    whole = yielded_events(whole, event_fields(F.col("element"), is_object), keep=("file_name", "position"))
-    return by_line.unionByName(whole)
+    return by_line.unionByName(_array_events(whole, "position"))
 
 
 def log_events(lines: DataFrame) -> DataFrame:
@@ -80,6 +75,17 @@ def log_events(lines: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
+def relative_path(path: Column, folder: str) -> Column:
+    """The part of a file's URI below ``folder``, with its escapes undone."""
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, r"^.*?" + _literal(folder.rstrip("/").split("://")[-1].lstrip("/")) + "/", "")
+
+
+def file_lines(text: Column) -> Column:
+    """The lines of a whole file as an array; a final newline ends the last line and does not start another one."""
+    return F.split(F.regexp_replace(text, r"\n\z", ""), "\n")
+
+
 def read_log_folder(spark, folder: str) -> DataFrame:
     """Log lines of the collector files in a folder, in the ``file_name, line_no, line`` layout.
 
@@ -87,20 +93,40 @@ def read_log_folder(spark, folder: str) -> DataFrame:
     exact; a collector file is a bounded unit (a few thousand lines), and the
     files are spread over all tasks.
     """
-    files = (spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-             .select(F.input_file_name().alias("path"), F.col("value").alias("text")))
-    base = folder.rstrip("/") + "/"
-    lines = files.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _literal(base.split("://")[-1].lstrip("/")), "").alias("file_name"),
-        F.posexplode(F.split(F.col("text"), "\n")).alias("pos", "line"),
-        F.col("text").endswith("\n").alias("_ends_with_newline"),
-        F.size(F.split(F.col("text"), "\n")).alias("_n"),
-    )
-    # A final newline ends the last line; it does not start another one.
-    lines = lines.where(~(F.col("_ends_with_newline") & (F.col("pos") == F.col("_n") - 1)))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = files.select(relative_path(F.col("_metadata.file_path"), folder).alias("file_name"),
+                         F.posexplode(file_lines(F.col("value"))).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def log_file_stream(spark, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whole collector files as they arrive in a folder or below it: ``file_name`` and ``text``."""
+    options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    files = spark.readStream.options(**options).text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select(relative_path(F.col("_metadata.file_path"), folder).alias("file_name"), F.col("value").alias("text"))
+
+
+def file_events(files: DataFrame) -> DataFrame:
+    """Wire events of whole files, ``file_name, record_no`` and the four fields.
+
+    ``record_no`` is the line in a ``.log`` file and the element's place in the
+    array of a ``.json`` file, from 1.  Whatever is no event is skipped.
+    """
+    lines = files.where(F.col("file_name").endswith(".log")).select("file_name", F.posexplode(file_lines(F.col("text"))).alias("pos", "line"))
+    lines = lines.withColumn("record_no", (F.col("pos") + 1).cast("long"))
+    by_line = yielded_events(with_parsed_object(lines, clean_line()), object_line_fields(), keep=("file_name", "record_no"))
+    return by_line.unionByName(_array_events(files.where(F.col("file_name").endswith(".json")), "record_no"))
+
+
+def _array_events(files: DataFrame, position: str) -> DataFrame:
+    """Wire events of files that hold one JSON array each, with their place in it."""
+    elements = F.try_variant_get("parsed", "$", "array<variant>")
+    parsed = with_json(files, "parsed", F.ltrim("text", F.lit(_BOM))).select("file_name", F.posexplode(elements).alias("pos", "element"))
+    parsed = parsed.withColumn(position, (F.col("pos") + 1).cast("long"))
+    is_object = F.schema_of_variant("element").startswith("OBJECT")
+    return yielded_events(parsed, event_fields(F.col("element"), is_object), keep=("file_name", position))
+
+
 def _literal(text: str) -> str:
     """A regular expression matching ``text`` literally."""
     import re

@@ -12,14 +12,34 @@ from botsieve.sinks import keyvalue
 from botsieve.sinks import registry as registry_sink
 
 
-def test_key_value_delivery_writes_one_command_per_row(spark):
-    rows = [("member", "logs", f"text {i}") for i in range(50)] + [("entry", "bots_a", "v")]
+class CountingClient(keyvalue.RecordingClient):
+    """Notes its requests in a file of its own, named after the task."""
+
+    folder = ""
+
+    def __init__(self):
+        from pyspark import TaskContext
+
+        self.file = open(f"{self.folder}/{TaskContext.get().partitionId()}", "a")
+
+    def set_if_absent(self, key, value, ttl_seconds):
+        self.file.write(f"{key} {ttl_seconds}\n")
+
+    def close(self):
+        self.file.close()
+
+
+def test_each_request_goes_out_from_a_task_and_is_logged(spark, tmp_path):
+    rows = [("member", "logs", f"text {i}") for i in range(50)] + [("entry", "bots_a", "v"), ("entry", "bots_a", "v")]
     commands = spark.createDataFrame(rows, "kind string, name string, value string").repartition(4)
-    folder = f"{shared_folder(spark)}/tests/kv-{uuid.uuid4().hex}"
-    keyvalue.deliver(commands, keyvalue.FolderStoreFactory(folder), 10)
-    out = spark.read.json(folder)
-    assert out.count() == 51
-    assert out.where((F.col("command") == "SET_NX") & (F.col("key") == "bots_a")).count() == 1
+    client = type("Client", (CountingClient,), {"folder": str(tmp_path)})
+    log = keyvalue.request_log(f"{shared_folder(spark)}/tests/kv-{uuid.uuid4().hex}")
+    for _ in range(2):  # a replayed batch is sent again, but logged once
+        keyvalue.deliver(commands, client, 10, log, batch_id=7)
+    out = log.read(spark)
+    assert out.count() == 52 and out.where((F.col("command") == "SET_NX") & (F.col("key") == "bots_a")).count() == 2
+    sent = "".join(path.read_text() for path in tmp_path.iterdir())
+    assert sent.split("\n")[:-1] == ["bots_a 10"] * 4
 
 
 def test_write_key_value_job_covers_sets_and_entries(spark, sf001):
