@@ -6,13 +6,14 @@ A corpus repeats its words, so a tokenizer need only see each distinct one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 
 from .text_arrays import gather
 
 #: A worker starts afresh once it knows this many strings, or this many bytes of them.
-MOST_KNOWN, MOST_BYTES = 400_000, 16 << 20
+MOST_KNOWN, MOST_BYTES = 1_000_000, 32 << 20
 
 
 class TokenCache:
@@ -35,14 +36,17 @@ class TokenCache:
             self._clear()
         raw = data.tobytes()
         strings = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
-        new = list(set(strings) - self.number.keys())
-        if new:
+        at = np.fromiter(map(self.number.get, strings, repeat(-1)), np.int64, len(strings))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            missed = [strings[i] for i in unknown.tolist()]
+            new = list(set(missed))
             ids, count = self.encode(new)
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.bytes += sum(map(len, new))
             self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(count) - count])
             self.count = np.concatenate([self.count, count])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        at = np.fromiter(map(self.number.__getitem__, strings), np.int64, len(strings))
+            at[unknown] = np.fromiter(map(self.number.__getitem__, missed), np.int64, len(missed))
         count = self.count[at]
         return gather(self.ids, self.begin[at], count), count
