@@ -58,7 +58,10 @@ def detect_bots(spark: SparkSession, folder: str, limits: RuleLimits = RuleLimit
 def multi_preset_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Bot profiles under every stored rule preset, side by side, from one scan of the events."""
     presets = det.load_presets(tables.rule_presets(spark, folder))
-    profiles = det.multi_preset_profiles(click_event_rows(spark, folder), presets)
+    events = click_event_rows(spark, folder)
+    if not presets:  # no settings, no verdicts: any preset gives the columns
+        presets, events = [det.Preset(0, 10, 5, 0, 0, 0)], events.limit(0)
+    profiles = det.multi_preset_profiles(events, presets)
     scored = det.score_per_preset(profiles, presets)
     return scored.where(F.col("score") > 0).select(
         F.col("preset_id").cast("long"), "ip", "window_start", "window_end",

@@ -164,3 +164,12 @@ def test_mode_names():
     assert normalise_mode("dstream") == "dstream"
     with pytest.raises(ValueError):
         normalise_mode("batch")
+
+
+def test_no_presets_give_no_verdicts(spark, sf0001, tmp_path):
+    from botsieve.plans.detection import multi_preset_detection
+
+    for table, rows in (("click_events", None), ("rule_presets", 0)):
+        stored = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        (stored if rows is None else stored.limit(0)).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert multi_preset_detection(spark, str(tmp_path)).count() == 0
