@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import events as ev
@@ -136,37 +136,6 @@ def run_detection(spark: SparkSession, folder: str, mode: str = "sstream",
                        "events", "clicks", "views", "category_ids", "score")
 
 
-def running_profiles(spark: SparkSession, folder: str, batch_seconds: int = 1,
-                     bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
-    """Running bucket profiles after each one-second micro-batch of arrivals.
-
-    Batch form of the update-mode stream: per ``(ip, bucket)`` and arrival
-    slice, the totals of all events received up to that slice.  Counters are
-    running sums of per-slice partial counts; the category set is built from
-    each category's first slice, so no slice re-reads earlier ones.
-    """
-    e = prof.with_bucket(click_event_rows(spark, folder, keep=("received_at",)), bucket_minutes)
-    e = ev.with_counters(e.withColumn(
-        "batch_start", ev.floor_to("received_at", batch_seconds * ev.MICROS_PER_SECOND)))
-    keys = ["ip", "bucket_start"]
-    slices = e.groupBy(*keys, "batch_start").agg(
-        F.count(F.lit(1)).alias("events"), F.sum("clicks").alias("clicks"), F.sum("views").alias("views"))
-    firsts = e.groupBy(*keys, "category_id").agg(F.min("batch_start").alias("batch_start"))
-    marks = slices.withColumn("category_id", F.lit(None).cast("long")).withColumn("_slice", F.lit(True))
-    cats = firsts.select(*keys, "batch_start", F.lit(0).cast("long").alias("events"),
-                         F.lit(0).cast("long").alias("clicks"), F.lit(0).cast("long").alias("views"),
-                         "category_id", F.lit(False).alias("_slice"))
-    so_far = Window.partitionBy(*keys).orderBy("batch_start").rangeBetween(Window.unboundedPreceding, 0)
-    both = marks.unionByName(cats)
-    return both.select(
-        "batch_start", *keys, "_slice",
-        F.sum("events").over(so_far).alias("events"),
-        F.sum("clicks").over(so_far).alias("clicks"),
-        F.sum("views").over(so_far).alias("views"),
-        F.sort_array(F.collect_set("category_id").over(so_far)).alias("category_ids"),
-    ).where("_slice").drop("_slice")
-
-
 def file_log_detection(spark: SparkSession, folder: str, limits: RuleLimits = RuleLimits(),
                        registry_path: str | None = None) -> DataFrame:
     """Bots from collector log files of both formats; all profiles appended to the registry."""
@@ -223,11 +192,11 @@ EVENT_TIME_IDLE_FLUSH_SQL = "WITH" + BUCKET_CTE + SESSIONS_CTE.format(clock="eve
 SELECT ip, bucket_start, first_clock AS first_event, last_event, flushed_at, events, clicks, views, category_ids
 FROM flushed"""
 
-_ARRIVAL_BUCKET_CTE = BUCKET_CTE.replace(
+ARRIVAL_BUCKET_CTE = BUCKET_CTE.replace(
     "SELECT unix_time, to_timestamp(unix_time) AS event_time,",
     "SELECT unix_time, to_timestamp(unix_time) AS event_time, received_at,")
 
-FLUSHED_CTE = _ARRIVAL_BUCKET_CTE + SESSIONS_CTE.format(clock="received_at")
+FLUSHED_CTE = ARRIVAL_BUCKET_CTE + SESSIONS_CTE.format(clock="received_at")
 
 IDLE_FLUSH_SQL = "WITH" + FLUSHED_CTE + """
 SELECT ip, bucket_start, first_clock AS first_arrival, flushed_at, events, clicks, views, category_ids

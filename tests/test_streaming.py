@@ -106,7 +106,7 @@ def test_bucket_stream_equals_batch_for_flushed_profiles(spark, sf0001):
 
 def test_running_profiles_stream_last_rows_equal_totals(spark, sf0001):
     from botsieve.operators.profiles import bucket_profiles
-    from botsieve.streaming.detection import start_running_profiles
+    from botsieve.streaming.running import start_running_profiles
     from botsieve.streaming.runner import run_to_end
 
     base = _folder(spark, "running")
@@ -114,7 +114,7 @@ def test_running_profiles_stream_last_rows_equal_totals(spark, sf0001):
                                       run_mode="available_now"))
     got = spark.read.parquet(f"{base}/out")
     last = got.withColumn("bs", F.unix_micros("bucket_start")).groupBy("ip", "bs").agg(
-        F.max_by(F.struct("events", "clicks", "views", "category_ids"), "batch_id").alias("p"))
+        F.max_by(F.struct("events", "clicks", "views", "category_ids"), F.struct("batch_id", "batch_start")).alias("p"))
     want = bucket_profiles(click_event_rows(spark, sf0001)).select(
         "ip", F.unix_micros("bucket_start").alias("bs"), "events", "clicks", "views", "category_ids")
     a = sorted((r.ip, r.bs, r.p.events, r.p.clicks, r.p.views, tuple(r.p.category_ids)) for r in last.collect())
