@@ -6,6 +6,8 @@ hold many such seconds, as after a pause or over stored events, so the stateful
 step walks through them in order: the rows are the same as if each second had
 been a micro-batch of its own.
 
+One state holds an address's buckets of one day: one for each bucket would cost a
+call into Python for nearly every bucket, and one for each address would grow forever.
 Every task first adds up its own events by second and category.  What a busy
 address sends to its one state is therefore bounded by seconds, not by events.
 """
@@ -22,16 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.events import MICROS_PER_SECOND, floor_to, with_counters
+from ..functions.events import MICROS_PER_DAY, MICROS_PER_SECOND, floor_to, with_counters
 from ..operators.profiles import PROFILE_VALUES, with_bucket
 from ..settings import DEFAULT_BUCKET_MINUTES
 from ..sinks.batches import BatchTable
 from .runner import with_trigger
 
 # Times travel as epoch microseconds: pandas cannot hold every instant Spark can.
-KEYS = ["ip", "bucket_micros", "batch_micros", "category_id"]
-COUNTS_SCHEMA = "ip string, bucket_micros long, batch_micros long, category_id long, clicks long, events long"
-STATE_SCHEMA = "events long, clicks long, category_ids array<long>"
+KEYS = ["ip", "day_micros", "bucket_micros", "batch_micros", "category_id"]
+COUNTS_SCHEMA = ("ip string, day_micros long, bucket_micros long, batch_micros long, "
+                 "category_id long, clicks long, events long")
+STATE_SCHEMA = "buckets array<long>, events array<long>, clicks array<long>, category_ids array<array<long>>"
 OUTPUT_SCHEMA = ("batch_micros long, ip string, bucket_micros long, "
                  "events long, clicks long, views long, category_ids array<long>")
 OUTPUT_COLUMNS = ["batch_micros", "ip", "bucket_micros", *PROFILE_VALUES]
@@ -50,26 +53,27 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _walk(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    ip, bucket = key
-    events, clicks, categories = state.get if state.exists else (0, 0, ())
-    categories = set(categories)
-    slices: dict[int, list] = {}
+    ip, _ = key
+    profiles = {bucket: values for bucket, *values in zip(*state.get)} if state.exists else {}
+    slices: dict[tuple[int, int], list] = {}
     for frame in frames:
-        columns = (frame[c].tolist() for c in ("batch_micros", "category_id", "clicks", "events"))
-        for at, category, clicked, seen in zip(*columns):
-            one = slices.setdefault(at, [0, 0, set()])
+        columns = (frame[c].tolist() for c in ("batch_micros", "bucket_micros", "category_id", "clicks", "events"))
+        for at, bucket, category, clicked, seen in zip(*columns):
+            one = slices.setdefault((at, bucket), [0, 0, set()])
             one[0] += seen
             one[1] += clicked
             one[2].add(category)
     for some in batched(sorted(slices), ROWS_AT_ONCE):
         rows = []
-        for at in some:
-            seen, clicked, new = slices[at]
-            events, clicks = events + seen, clicks + clicked
-            categories |= new
-            rows.append((at, ip, bucket, events, clicks, events - clicks, sorted(categories)))
-        yield pd.DataFrame(rows, columns=OUTPUT_COLUMNS)
-    state.update((events, clicks, sorted(categories)))
+        for at, bucket in some:
+            seen, clicked, new = slices[at, bucket]
+            events, clicks, categories = profiles.get(bucket, (0, 0, []))
+            if not new.issubset(categories):
+                categories = sorted(new.union(categories))
+            profiles[bucket] = events, clicks, categories = events + seen, clicks + clicked, categories
+            rows.append((at, ip, bucket, events, clicks, events - clicks, categories))
+        yield pd.DataFrame(dict(zip(OUTPUT_COLUMNS, map(list, zip(*rows)))))
+    state.update((list(profiles), *map(list, zip(*profiles.values()))))
 
 
 def running_profiles(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES, slice_seconds: int = 1) -> DataFrame:
@@ -78,11 +82,12 @@ def running_profiles(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MIN
     ``batch_start`` is the slice; the values are the totals of all events received up to its end.
     """
     counted = with_counters(with_bucket(events, bucket_minutes)).select(
-        "ip", F.unix_micros("bucket_start").alias("bucket_micros"),
+        "ip", F.unix_micros(floor_to("bucket_start", MICROS_PER_DAY)).alias("day_micros"),
+        F.unix_micros("bucket_start").alias("bucket_micros"),
         F.unix_micros(floor_to("received_at", slice_seconds * MICROS_PER_SECOND)).alias("batch_micros"),
         "category_id", "clicks",
     ).mapInArrow(_add_up, COUNTS_SCHEMA)
-    changed = counted.groupBy("ip", "bucket_micros").applyInPandasWithState(
+    changed = counted.groupBy("ip", "day_micros").applyInPandasWithState(
         _walk, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return changed.select(
         F.timestamp_micros("batch_micros").alias("batch_start"), "ip",

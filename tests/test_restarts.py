@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from botsieve.plans.streams import ingest_log_folder, resume_group_detection
 from botsieve.session import shared_folder
 from botsieve.streaming.buckets import BucketDetection
+from botsieve.streaming.runner import run_to_end
+from botsieve.streaming.running import profile_table, start_running_profiles
 
 from .test_streaming import T0, _topic_rows
 
@@ -68,3 +70,19 @@ def test_log_files_are_loaded_once(spark, tmp_path):
     found = ingest_log_folder(spark, str(logs), base)
     assert sorted((r["file_name"], r["record_no"]) for r in found.collect()) == [
         ("two.json", 1), ("two.json", 2), ("two.json", 4), ("x/one.log", 1), ("x/one.log", 5)]
+
+
+def test_running_profiles_go_on_from_their_state_after_a_stop(spark):
+    """Days, buckets and seconds that one run leaves half full are continued by the next."""
+    rows = [(s, 4100 + s % 7, ip, "click" if s % 2 else "view") for s in sorted(SECONDS * 2) for ip in ("10.0.0.1", "10.0.0.2")]
+    found = []
+    for cuts in ([slice(0, 32)], [slice(0, 8), slice(8, 20), slice(20, 32)]):
+        base = _folder(spark, "running")
+        for cut in cuts:
+            arrived = _events(spark, rows[cut])
+            arrived.coalesce(1).write.mode("append").parquet(f"{base}/events")
+            stream = spark.readStream.schema(arrived.schema).parquet(f"{base}/events")
+            run_to_end(start_running_profiles(stream, f"{base}/profiles", f"{base}/checkpoint", run_mode="available_now"))
+        found.append(_plain(profile_table(f"{base}/profiles").read(spark).drop("batch_id"), "batch_start", "bucket_start"))
+    assert found[0] == found[1] and len(found[0]) == 2 * len(SECONDS)
+    assert max(r[3] for r in found[0]) == len(SECONDS) * 2
