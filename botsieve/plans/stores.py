@@ -10,6 +10,7 @@ from ..operators import blocklist as bl
 from ..operators import detection as det
 from ..operators import profiles as prof
 from ..operators import registry as reg
+from ..operators.ranges import fewest_ranges
 from ..operators.sets import expiring_set as expiring_set_op
 from ..session import run_folder
 from ..settings import BLOCKLIST_PREFIX, BOTS_SET, DEFAULT_TTL_SECONDS, LOGS_SET, RuleLimits
@@ -129,6 +130,12 @@ def blocklist_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return bl.timeline(tables.blocklist_entries(spark, folder).select(*ENTRY_COLUMNS))
 
 
+def firewall_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every address that was ever blocked, as the fewest network ranges that hold no other address."""
+    prepare(spark)
+    return fewest_ranges(tables.blocklist_entries(spark, folder))
+
+
 def blocked_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Per address with events: how many of its events arrived while it was on any blocklist.
 
