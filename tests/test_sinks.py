@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from botsieve.plans import stores
 from botsieve.session import shared_folder
-from botsieve.sinks import keyvalue
+from botsieve.sinks import console, keyvalue
 from botsieve.sinks import registry as registry_sink
+from botsieve.streaming.runner import run_to_end
 
 
 class CountingClient(keyvalue.RecordingClient):
@@ -58,3 +59,16 @@ def test_registry_replay_of_a_batch_adds_nothing(spark):
     registry_sink.write_profiles(profiles, path, 3)
     registry_sink.write_profiles(profiles.limit(1), path, 4)
     assert registry_sink.read_profiles(spark, path).count() == 3
+
+
+def test_console_prints_first_rows_and_keeps_the_state_of_all(spark, tmp_path, capsys):
+    def run(values):
+        spark.createDataFrame([(v,) for v in values], "v long").coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        counts = spark.readStream.schema("v long").parquet(f"{tmp_path}/in").groupBy("v").count()
+        query = console.write_console(counts, "update", rows=2, checkpoint=f"{tmp_path}/checkpoint", trigger={"availableNow": True})
+        run_to_end(query)
+        return [line for line in capsys.readouterr().out.splitlines() if line.startswith("|") and "count" not in line]
+
+    assert len(run(range(40))) == 2
+    for v in (7, 31):
+        assert [x.strip() for x in run([v])[0].strip("|").split("|")] == [str(v), "2"]
