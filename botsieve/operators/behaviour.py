@@ -62,13 +62,17 @@ def steady_requests(events: DataFrame) -> DataFrame:
     """
     by_time = Window.partitionBy("ip").orderBy("at")
     times = events.select("ip", F.unix_seconds("event_time").alias("at")).distinct()
-    steps = times.withColumn("before", F.lag("at").over(by_time)).withColumn("step", F.col("at") - F.col("before"))
-    changed = steps.withColumn("changed", (~F.col("step").eqNullSafe(F.lag("step").over(by_time))).cast("long"))
-    runs = changed.withColumn("run", F.sum("changed").over(by_time)).where(F.col("step").isNotNull()).groupBy("ip", "run", "step").agg(
-        F.count(F.lit(1)).alias("steps"), F.min("before").alias("start"), F.max("at").alias("end"))
+    # One order serves all windows and the final aggregation.  A run's length and start follow from its
+    # last row, so the runs, nearly as many as the times, are never grouped.
+    steps = times.withColumn("place", F.row_number().over(by_time)).withColumn("step", F.col("at") - F.lag("at").over(by_time))
+    opens = F.when(~F.col("step").eqNullSafe(F.lag("step").over(by_time)), F.col("place"))
+    lasts = ~F.col("step").eqNullSafe(F.lead("step").over(by_time))
+    marked = steps.withColumns({"opens": opens, "lasts": lasts}).withColumn("first", F.max("opens").over(by_time))
+    runs = marked.where(F.col("lasts") & F.col("step").isNotNull()).withColumn("steps", (F.col("place") - F.col("first") + 1).cast("long"))
     best = runs.groupBy("ip").agg(
         F.sum("steps").alias("steps"),
-        F.max(F.struct("steps", (-F.col("step")).alias("less"), (-F.col("start")).alias("earlier"), "end")).alias("best"))
+        F.max(F.struct("steps", (-F.col("step")).alias("less"), (F.col("steps") * F.col("step") - F.col("at")).alias("earlier"), F.col("at").alias("end")))
+        .alias("best"))
     return best.where(F.col("steps") >= 2).select(
         "ip", (-F.col("best.less")).alias("interval_seconds"), (F.col("best.steps") + 1).alias("requests"),
         F.timestamp_seconds(-F.col("best.earlier")).alias("run_start"), F.timestamp_seconds("best.end").alias("run_end"))

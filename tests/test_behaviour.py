@@ -48,3 +48,9 @@ def test_clicks_led_by_a_view_and_blind_ones(spark):
         (0, 1, "a", "view"), (0, 1, "a", "click"), (600, 1, "a", "click"), (601, 1, "a", "click"), (10, 2, "a", "click"),
         (0, 1, "b", "click"), (1, 1, "b", "view"), (0, 1, "c", "view")])
     assert _since_start(behaviour.blind_clicks(events)) == [("a", 4, 2, 300.0), ("b", 1, 1, None)]
+
+
+def test_steady_requests_order_the_times_once(spark):
+    steady = behaviour.steady_requests(_events(spark, [(s, 1, "a", "view") for s in (0, 5, 10, 11, 12, 20)]))
+    assert _since_start(steady, "run_start", "run_end") == [("a", 1, 3, 10, 12)]
+    assert steady._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
