@@ -72,3 +72,17 @@ def test_console_prints_first_rows_and_keeps_the_state_of_all(spark, tmp_path, c
     assert len(run(range(40))) == 2
     for v in (7, 31):
         assert [x.strip() for x in run([v])[0].strip("|").split("|")] == [str(v), "2"]
+
+
+def test_registry_written_without_adaptive_execution_has_few_files_for_each_date(spark, tmp_path):
+    start = F.timestamp_seconds(F.col("id") % 20 * 86400)
+    profiles = spark.range(0, 800, 1, 8).select(
+        F.col("id").cast("string").alias("ip"), start.alias("window_start"), start.alias("window_end"),
+        *(F.lit(1).cast("long").alias(c) for c in ("events", "clicks", "views")), F.array(F.col("id")).alias("category_ids"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        registry_sink.write_profiles(profiles, f"{tmp_path}/registry", 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(list(tmp_path.glob("registry/*/*/*.parquet"))) == 20
+    assert registry_sink.read_profiles(spark, f"{tmp_path}/registry").count() == 800
