@@ -1,97 +1,103 @@
 """Running bucket profiles of an event stream.
 
-A profile per address and hour-aligned bucket is kept in the state store and
-emitted again for every second of arrivals that changes it.  A micro-batch may
-hold many such seconds, as after a pause or over stored events, so the stateful
-step walks through them in order: the rows are the same as if each second had
-been a micro-batch of its own.
-
-One state holds an address's buckets of one day: one for each bucket would cost a
-call into Python for nearly every bucket, and one for each address would grow forever.
-Every task first adds up its own events by second and category.  What a busy
-address sends to its one state is therefore bounded by seconds, not by events.
+Each profile of an address and hour-aligned bucket is written again for every second
+of arrivals that changes it.  A micro-batch may hold many such seconds, as after a
+pause or over stored events; its rows are the same as if each second had been a
+micro-batch of its own.
+
+Within a micro-batch, events are first added up by second and category, then each
+profile runs through its seconds in order.  So a busy address costs one task no more
+than the seconds and categories of a bucket, however many events it sends.
+
+What earlier batches counted is read from the rows they wrote: the last row of a
+profile in a batch holds all that was received until then.  So that a batch need not
+read the whole history, every :data:`BATCHES_BETWEEN_TOTALS` batches the totals of all
+profiles are written together.  A batch reads only what came before it, and one that
+runs again replaces its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
+from dataclasses import dataclass
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.events import MICROS_PER_DAY, MICROS_PER_SECOND, floor_to, with_counters
+from ..functions.events import MICROS_PER_SECOND, floor_to, with_counters
 from ..operators.profiles import PROFILE_VALUES, with_bucket
 from ..settings import DEFAULT_BUCKET_MINUTES
 from ..sinks.batches import BatchTable
 from .runner import with_trigger
 
-# Times travel as epoch microseconds: pandas cannot hold every instant Spark can.
-KEYS = ["ip", "day_micros", "bucket_micros", "batch_micros", "category_id"]
-COUNTS_SCHEMA = ("ip string, day_micros long, bucket_micros long, batch_micros long, "
-                 "category_id long, clicks long, events long")
-STATE_SCHEMA = "buckets array<long>, events array<long>, clicks array<long>, category_ids array<array<long>>"
-OUTPUT_SCHEMA = ("batch_micros long, ip string, bucket_micros long, "
-                 "events long, clicks long, views long, category_ids array<long>")
-OUTPUT_COLUMNS = ["batch_micros", "ip", "bucket_micros", *PROFILE_VALUES]
-TABLE_SCHEMA = ("batch_start timestamp, ip string, bucket_start timestamp, "
-                "events long, clicks long, views long, category_ids array<long>")
-
-#: Rows handed back to Spark at a time.
-ROWS_AT_ONCE = 10_000
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = pa.Table.from_batches([batch]).group_by(KEYS).aggregate([("clicks", "sum"), ("clicks", "count")])
-        counts = counts.select([*KEYS, "clicks_sum", "clicks_count"]).rename_columns([*KEYS, "clicks", "events"])
-        yield from counts.to_batches()
-
-
-def _walk(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    ip, _ = key
-    profiles = {bucket: values for bucket, *values in zip(*state.get)} if state.exists else {}
-    slices: dict[tuple[int, int], list] = {}
-    for frame in frames:
-        columns = (frame[c].tolist() for c in ("batch_micros", "bucket_micros", "category_id", "clicks", "events"))
-        for at, bucket, category, clicked, seen in zip(*columns):
-            one = slices.setdefault((at, bucket), [0, 0, set()])
-            one[0] += seen
-            one[1] += clicked
-            one[2].add(category)
-    for some in batched(sorted(slices), ROWS_AT_ONCE):
-        rows = []
-        for at, bucket in some:
-            seen, clicked, new = slices[at, bucket]
-            events, clicks, categories = profiles.get(bucket, (0, 0, []))
-            if not new.issubset(categories):
-                categories = sorted(new.union(categories))
-            profiles[bucket] = events, clicks, categories = events + seen, clicks + clicked, categories
-            rows.append((at, ip, bucket, events, clicks, events - clicks, categories))
-        yield pd.DataFrame(dict(zip(OUTPUT_COLUMNS, map(list, zip(*rows)))))
-    state.update((list(profiles), *map(list, zip(*profiles.values()))))
-
-
-def running_profiles(events: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES, slice_seconds: int = 1) -> DataFrame:
-    """The changed profiles of an event stream with ``received_at``, one row for each slice of arrivals (update mode).
-
-    ``batch_start`` is the slice; the values are the totals of all events received up to its end.
+_KEY = ("ip", "bucket_start")
+_PROFILE = "ip string, bucket_start timestamp, events long, clicks long, views long, category_ids array<long>"
+TABLE_SCHEMA = f"batch_start timestamp, {_PROFILE}"
+
+BATCHES_BETWEEN_TOTALS = 100
+
+
+def running_totals(events: DataFrame, before: DataFrame | None = None, bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                   slice_seconds: int = 1) -> DataFrame:
+    """The profiles of events with ``received_at`` after each slice of arrivals that changed them.
+
+    ``batch_start`` is the slice; the values are the totals up to its end, on top of
+    the profiles ``before``.  ``is_last`` marks the latest row of each profile.
     """
-    counted = with_counters(with_bucket(events, bucket_minutes)).select(
-        "ip", F.unix_micros(floor_to("bucket_start", MICROS_PER_DAY)).alias("day_micros"),
-        F.unix_micros("bucket_start").alias("bucket_micros"),
-        F.unix_micros(floor_to("received_at", slice_seconds * MICROS_PER_SECOND)).alias("batch_micros"),
-        "category_id", "clicks",
-    ).mapInArrow(_add_up, COUNTS_SCHEMA)
-    changed = counted.groupBy("ip", "day_micros").applyInPandasWithState(
-        _walk, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    counts = with_counters(with_bucket(events, bucket_minutes)).groupBy(
+        *_KEY, floor_to("received_at", slice_seconds * MICROS_PER_SECOND).alias("batch_start"), "category_id",
+    ).agg(F.sum("events").alias("events"), F.sum("clicks").alias("clicks"))
+    if before is not None:
+        # Earlier totals take part as a slice before all others, their counts with the first category.
+        known = before.join(counts.select(*_KEY).distinct(), [*_KEY], "left_semi").select(
+            *_KEY, "events", "clicks", F.posexplode("category_ids").alias("pos", "category_id"))
+        once = [F.when(F.col("pos") == 0, F.col(c)).otherwise(0).alias(c) for c in ("events", "clicks")]
+        counts = counts.unionByName(known.select(*_KEY, F.lit(None).cast("timestamp").alias("batch_start"), "category_id", *once))
+    in_order = Window.partitionBy(*_KEY).orderBy("batch_start")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = counts.select(
+        "batch_start", *_KEY, F.sum("events").over(so_far).alias("events"), F.sum("clicks").over(so_far).alias("clicks"),
+        F.collect_set("category_id").over(so_far).alias("category_ids"), F.lead("batch_start").over(in_order).alias("following"))
+    # Of the rows of a slice, one for each category, the last stands for all.
+    changed = totals.where(F.col("batch_start").isNotNull() & ~F.col("batch_start").eqNullSafe(F.col("following")))
     return changed.select(
-        F.timestamp_micros("batch_micros").alias("batch_start"), "ip",
-        F.timestamp_micros("bucket_micros").alias("bucket_start"), *PROFILE_VALUES)
+        "batch_start", *_KEY, "events", "clicks", (F.col("events") - F.col("clicks")).alias("views"),
+        F.sort_array("category_ids").alias("category_ids"), F.col("following").isNull().alias("is_last"))
+
+
+@dataclass(frozen=True)
+class RunningProfiles:
+    """``foreachBatch`` handler for events with ``received_at``; writes their running profiles below ``path``."""
+
+    path: str
+    bucket_minutes: int = DEFAULT_BUCKET_MINUTES
+    slice_seconds: int = 1
+
+    @property
+    def changes(self) -> BatchTable:
+        return BatchTable(self.path, f"{TABLE_SCHEMA}, is_last boolean")
+
+    @property
+    def totals(self) -> BatchTable:
+        return BatchTable(f"{self.path}/_totals", _PROFILE)
+
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        before = self._before(events.sparkSession, batch_id)
+        self.changes.write(running_totals(events, before, self.bucket_minutes, self.slice_seconds), batch_id)
+
+    def _before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """All profiles as they are when a batch begins; none before the first."""
+        if batch_id == 0:
+            return None
+        start = (batch_id - 1) // BATCHES_BETWEEN_TOTALS * BATCHES_BETWEEN_TOTALS
+        rows = self.changes.of_batches(spark, range(start, batch_id)).where("is_last").drop("batch_start", "is_last")
+        if start > 0:
+            rows = rows.unionByName(self.totals.of_batch(spark, start).withColumn("batch_id", F.lit(-1).cast("long")))
+        latest = rows.groupBy(*_KEY).agg(F.max_by(F.struct(*PROFILE_VALUES), "batch_id").alias("latest")).select(*_KEY, "latest.*")
+        if batch_id % BATCHES_BETWEEN_TOTALS:
+            return latest
+        self.totals.write(latest, batch_id)
+        return self.totals.of_batch(spark, batch_id)
 
 
 def profile_table(path: str) -> BatchTable:
@@ -103,6 +109,6 @@ def start_running_profiles(events: DataFrame, output_path: str, checkpoint: str,
                            bucket_minutes: int = DEFAULT_BUCKET_MINUTES, run_mode: str = "fixed",
                            batch_seconds: int = 1) -> StreamingQuery:
     """Start writing every changed profile, one partition for each micro-batch."""
-    writer = (running_profiles(events, bucket_minutes, batch_seconds).writeStream.outputMode("update")
-              .foreachBatch(profile_table(output_path).write).option("checkpointLocation", checkpoint))
+    writer = (events.writeStream.outputMode("update")
+              .foreachBatch(RunningProfiles(output_path, bucket_minutes, batch_seconds)).option("checkpointLocation", checkpoint))
     return with_trigger(writer, run_mode, batch_seconds).start()

@@ -10,7 +10,8 @@ from botsieve.plans.streams import ingest_log_folder, resume_group_detection
 from botsieve.session import shared_folder
 from botsieve.streaming.buckets import BucketDetection
 from botsieve.streaming.runner import run_to_end
-from botsieve.streaming.running import profile_table, start_running_profiles
+from botsieve.streaming import running
+from botsieve.streaming.running import RunningProfiles, profile_table, start_running_profiles
 
 from .test_streaming import T0, _topic_rows
 
@@ -86,3 +87,26 @@ def test_running_profiles_go_on_from_their_state_after_a_stop(spark):
         found.append(_plain(profile_table(f"{base}/profiles").read(spark).drop("batch_id"), "batch_start", "bucket_start"))
     assert found[0] == found[1] and len(found[0]) == 2 * len(SECONDS)
     assert max(r[3] for r in found[0]) == len(SECONDS) * 2
+
+
+def test_running_profiles_carry_totals_over_many_batches(spark, monkeypatch):
+    """One batch for each second, some of them run twice, give the rows of a single batch."""
+    monkeypatch.setattr(running, "BATCHES_BETWEEN_TOTALS", 3)
+    rows = [(s, 4100 + s % 7, ip, "click" if s % 2 else "view") for s in SECONDS for ip in ("10.0.0.1", "10.0.0.2")]
+    one, many = _folder(spark, "one"), _folder(spark, "many")
+    RunningProfiles(one)(_events(spark, rows), 0)
+    for batch_id in range(len(SECONDS)):
+        for _ in range(1 + (batch_id in (3, 4))):
+            RunningProfiles(many)(_events(spark, rows[2 * batch_id:2 * batch_id + 2]), batch_id)
+    found = [_plain(profile_table(path).read(spark).drop("batch_id"), "batch_start", "bucket_start") for path in (one, many)]
+    assert found[0] == found[1] and len(found[0]) == len(rows)
+
+
+def test_running_profiles_of_a_busy_address_are_added_up_before_its_task(spark):
+    """A task gets one row for each second and category of a bucket, and no Python worker walks through them."""
+    rows = [(s, 4100 + i % 2, "10.0.0.1", "view") for s in (0, 1) for i in range(500)]
+    found = running.running_totals(_events(spark, rows))
+    assert sorted((r["events"], r["category_ids"], r["is_last"]) for r in found.collect()) == [
+        (500, [4100, 4101], False), (1000, [4100, 4101], True)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Python" not in plan and "Pandas" not in plan
