@@ -148,3 +148,10 @@ def test_log_folder_reads_both_formats(spark):
                    ("collector-00/b.json", 1), ("collector-00/b.json", 2), ("collector-00/b.json", 3)]
     events = logs.log_events(lines)
     assert sorted(r.category_id for r in events.collect()) == [1000, 1000, 1001, 1001, 1002]
+
+
+def test_each_field_of_a_record_is_decoded_once(spark):
+    records = spark.range(1).select(F.col("id").cast("string").cast("binary").alias("value"))
+    plan = decode.decode_valid_events(records)._jdf.queryExecution().optimizedPlan().toString()
+    for name in ("unix_time", "category_id", "ip", "type"):
+        assert plan.count(f"$.{name}, VariantType") == 1
