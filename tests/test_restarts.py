@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from botsieve.plans.streams import ingest_log_folder, resume_group_detection
 from botsieve.session import shared_folder
-from botsieve.streaming.buckets import BucketDetection
+from botsieve.streaming.buckets import BucketDetection, join_parts
 from botsieve.streaming.runner import run_to_end
 from botsieve.streaming import running
 from botsieve.streaming.running import RunningProfiles, profile_table, start_running_profiles
@@ -110,3 +110,14 @@ def test_running_profiles_of_a_busy_address_are_added_up_before_its_task(spark):
         (500, [4100, 4101], False), (1000, [4100, 4101], True)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_parts_are_joined_in_one_pass(spark):
+    """The events behind the parts are not read a second time for the span of each profile."""
+    parts = spark.createDataFrame(
+        [("a", 0, 0, 5, 2, 1, 1, [1, 2]), ("a", 0, 10, 12, 1, 0, 1, [3]), ("a", 0, 40, 41, 1, 1, 0, [1])],
+        "ip string, b long, f long, l long, events long, clicks long, views long, category_ids array<long>")
+    times = {"bucket_start": "b", "first_arrival": "f", "last_arrival": "l"}
+    joined = join_parts(parts.select("*", *(F.timestamp_seconds(c).alias(n) for n, c in times.items())), 10 * 10**6)
+    assert _plain(joined, *times) == [("a", 0, 0, 12, 3, 1, 2, [1, 2, 3]), ("a", 0, 40, 41, 1, 1, 0, [1])]
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
