@@ -13,7 +13,7 @@ from botsieve.session import shared_folder
 from botsieve.sinks import blocklist as blocklist_sink
 from botsieve.sinks import registry as registry_sink
 from botsieve.sources.tables import TOPIC_RECORD_SCHEMA
-from botsieve.streaming.detection import ProfileFanOut, decoded_events
+from botsieve.streaming.detection import PartialProfileWriter, ProfileFanOut, decoded_events
 from botsieve.plans.streams import resume_sliding_detection
 
 T0 = 1772409600  # 2026-03-02 00:00:00 UTC
@@ -75,6 +75,23 @@ def test_stream_equals_batch_and_resumes(spark):
     assert _rows(stored) == _rows(batch)
 
 
+def test_partial_profiles_read_each_event_once(spark):
+    """The latest event time comes with the profiles, not from another pass over the decoded records."""
+    base = _folder(spark, "once")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    events = decoded_events(_topic_rows(spark, _events(200)))
+    latest = events.agg(F.max("event_time")).first()[0]
+    PartialProfileWriter(f"{base}/partials")(events.mapInArrow(counted, events.schema), 0)
+    assert read.value == 200
+    assert spark.read.parquet(f"{base}/partials").agg(F.max("last_event")).first()[0] == latest
+
+
 def _click_stream(spark, folder):
     from botsieve.functions.events import to_events
 
